@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotacast import params
-from quotacast.operators import forecast, risk, slices
+from quotacast.operators import accounts, alerts, forecast, risk, signals, slices, warehouse
 from quotacast.sources.tables import open_tables
 
 
@@ -110,3 +110,129 @@ def risk_by_product_family(spark: SparkSession, root: str) -> DataFrame:
 def risk_score_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     return risk.risk_score_quantiles_approx(risk.account_risk_unranked(t.accounts, t.pipeline, t.usage))
+
+
+# Warehouse views and history ------------------------------------------------------------------------------
+
+
+def regional_quarterly(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.regional_quarterly(open_tables(spark, root).bookings)
+
+
+def quarterly_performance(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.quarterly_performance(open_tables(spark, root).bookings)
+
+
+def regional_quarter_over_quarter(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.regional_quarter_over_quarter(open_tables(spark, root).bookings)
+
+
+def account_opportunity_history(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.account_opportunity_history(open_tables(spark, root).pipeline)
+
+
+def account_slippage_severity(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.account_opportunity_history(open_tables(spark, root).pipeline, slippage="severity")
+
+
+def high_slippage_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.high_slippage_accounts(open_tables(spark, root).pipeline)
+
+
+def exec_kpis(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    t = open_tables(spark, root)
+    return warehouse.exec_kpis(t.accounts, t.usage, t.pipeline, as_of)
+
+
+def exec_kpis_per_account(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    t = open_tables(spark, root)
+    return warehouse.exec_kpis_per_account(t.accounts, t.usage, t.pipeline, as_of)
+
+
+def opportunity_trend_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.opportunity_trend_by_region(open_tables(spark, root).pipeline)
+
+
+def slippage_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.slippage_mix_by_region(open_tables(spark, root).pipeline)
+
+
+def stage_mix(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.stage_mix(open_tables(spark, root).pipeline)
+
+
+def discount_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.discount_by_channel(open_tables(spark, root).bookings)
+
+
+def renewal_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.renewal_calendar(open_tables(spark, root).accounts)
+
+
+# Account views --------------------------------------------------------------------------------------------
+
+
+def renewal_exposure_two_quarters(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return accounts.renewal_exposure_two_quarters(t.accounts, t.usage)
+
+
+def usage_decline_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.usage_decline_accounts(open_tables(spark, root).usage)
+
+
+def intervention_candidates(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return accounts.intervention_candidates(t.accounts, t.usage)
+
+
+def account_360(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return accounts.account_360(t.accounts, t.bookings, t.pipeline, t.usage)
+
+
+# Signals and alerts ---------------------------------------------------------------------------------------
+
+
+def normalize_signals(spark: SparkSession, root: str, ingested_at: str | None = None) -> DataFrame:
+    return signals.normalize_signals(open_tables(spark, root).signal_batches, ingested_at)
+
+
+def signal_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return signals.signal_rejects(open_tables(spark, root).signal_batches)
+
+
+def signal_batch_acceptance(spark: SparkSession, root: str) -> DataFrame:
+    return signals.signal_batch_acceptance(open_tables(spark, root).signal_batches)
+
+
+def late_signals(spark: SparkSession, root: str, max_days: int = params.LATE_SIGNAL_DAYS) -> DataFrame:
+    return signals.late_signals(open_tables(spark, root).signal_batches, max_days)
+
+
+def signal_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    return signals.signal_redeliveries(open_tables(spark, root).signal_batches)
+
+
+def latest_signal_per_account(spark: SparkSession, root: str) -> DataFrame:
+    return signals.latest_signal_per_account(open_tables(spark, root).signal_batches)
+
+
+def signal_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return signals.signal_volume_by_day(open_tables(spark, root).signal_batches)
+
+
+def signal_accounts_approx(spark: SparkSession, root: str) -> DataFrame:
+    return signals.signal_accounts_approx(open_tables(spark, root).signal_batches)
+
+
+def route_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return alerts.route_alerts(open_tables(spark, root).alert_batches)
+
+
+def alert_batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    return alerts.alert_batch_counts(open_tables(spark, root).alert_batches)
+
+
+def forecast_alert_notifications(spark: SparkSession, root: str) -> DataFrame:
+    return alerts.forecast_alert_notifications(forecast_alerts(spark, root))
