@@ -9,9 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
 from quotacast import params
-from quotacast.operators import accounts, alerts, forecast, risk, signals, slices, warehouse
-from quotacast.sources.tables import open_tables
+from quotacast import schemas
+from quotacast.operators import accounts, alerts, forecast, quality, risk, signals, slices, warehouse
+from quotacast.plans import loads, refresh
+from quotacast.session import work_dir
+from quotacast.sources import store
+from quotacast.sources.tables import open_tables, table_path
+from quotacast.streaming import feeds
 
 
 # Slices ---------------------------------------------------------------------------------------------------
@@ -236,3 +243,90 @@ def alert_batch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_alert_notifications(spark: SparkSession, root: str) -> DataFrame:
     return alerts.forecast_alert_notifications(forecast_alerts(spark, root))
+
+
+# Data quality ---------------------------------------------------------------------------------------------
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return quality.constraint_violations({name: t.get(name) for name in schemas.WAREHOUSE_TABLES})
+
+
+def duplicate_booking_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_booking_keys(open_tables(spark, root).bookings)
+
+
+def validate_fact_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return loads.validate_fact_tables(open_tables(spark, root), work_dir(spark, "validate_fact_tables", out_dir))
+
+
+# Loads and refreshes --------------------------------------------------------------------------------------
+
+
+def load_source_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return loads.load_source_tables(open_tables(spark, root), work_dir(spark, "load_source_tables", out_dir))
+
+
+def load_account_dimension(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return loads.load_account_dimension(open_tables(spark, root), work_dir(spark, "load_account_dimension", out_dir))
+
+
+def load_booking_facts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return loads.load_booking_facts(open_tables(spark, root), work_dir(spark, "load_booking_facts", out_dir))
+
+
+def load_opportunity_facts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return loads.load_opportunity_facts(open_tables(spark, root), work_dir(spark, "load_opportunity_facts", out_dir))
+
+
+def load_usage_facts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return loads.load_usage_facts(open_tables(spark, root), work_dir(spark, "load_usage_facts", out_dir))
+
+
+def seed_regions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the regions extract to a stored table, then seed the standard regions into it in place."""
+    path = os.path.join(work_dir(spark, "seed_regions", out_dir), "regions")
+    store.write_table(open_tables(spark, root).regions, path)
+    return loads.seed_regions(spark, path)
+
+
+def exec_kpis_refresh(
+    spark: SparkSession, root: str, as_of: str | None = None, out_dir: str | None = None, table: str = "exec_kpis"
+) -> DataFrame:
+    base = work_dir(spark, "exec_kpis_refresh", out_dir)
+    return loads.exec_kpis_refresh(open_tables(spark, root), base, table, as_of)
+
+
+# Dashboard snapshot ---------------------------------------------------------------------------------------
+
+
+def report_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.report_snapshot(open_tables(spark, root))
+
+
+def executive_highlights(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.executive_highlights(open_tables(spark, root))
+
+
+def snapshot_section(
+    spark: SparkSession, root: str, section: str = "pipeline_risk", out_dir: str | None = None
+) -> DataFrame:
+    return refresh.snapshot_section(open_tables(spark, root), work_dir(spark, "snapshot_section", out_dir), section)
+
+
+def risk_csv_readback(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return refresh.risk_csv_readback(open_tables(spark, root), work_dir(spark, "risk_csv_readback", out_dir))
+
+
+# Streams --------------------------------------------------------------------------------------------------
+
+
+def signal_ingest_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    source = table_path(root, "signal_batches")
+    return feeds.signal_ingest_stream(spark, source, work_dir(spark, "signal_ingest_stream", out_dir))
+
+
+def alert_outbox_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    source = table_path(root, "alert_batches")
+    return feeds.alert_outbox_stream(spark, source, work_dir(spark, "alert_outbox_stream", out_dir))

@@ -31,7 +31,7 @@ def build_session(master: str | None = None, app_name: str = "quotacast", **conf
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; jobs store tables and checkpoints below it."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach, or pass out_dir"

@@ -21,16 +21,13 @@ def _data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[8]",
-        app_name="quotacast-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
-    )
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="quotacast-tests-")
+    else:
+        conf["spark.checkpoint.dir"] = os.environ["SPARK_CHECKPOINT_DIR"]
+    session = build_session("local[8]", app_name="quotacast-tests", **conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="quotacast-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
