@@ -76,6 +76,11 @@ def quarterly_forecast_history(spark: SparkSession, root: str) -> DataFrame:
     return forecast.quarterly_forecast_history(t.bookings, t.pipeline)
 
 
+def risk_adjusted_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return forecast.risk_adjusted_coverage(t.bookings, t.pipeline)
+
+
 def attainment_by_segment(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     return forecast.attainment_by_segment(t.accounts, t.bookings)

@@ -315,6 +315,60 @@ def attainment_by_segment(accounts: DataFrame, bookings: DataFrame) -> DataFrame
     )
 
 
+def risk_adjusted_coverage(
+    bookings: DataFrame,
+    pipeline: DataFrame,
+    keep: tuple[tuple[str, float], ...] = params.SLIPPAGE_KEEP,
+    keep_other: float = params.SLIPPAGE_KEEP_OTHER,
+) -> DataFrame:
+    """Pipeline coverage of the target still open this quarter, per region and for the portfolio.
+
+    ``remaining_target_usd = max(T - B, 0)`` over the newest quarter's bookings. The newest snapshot's
+    pipeline is discounted by slippage rating (``keep`` share per rating) into ``risk_adjusted_pipeline_usd``.
+    Coverage ratios divide pipeline by the remaining target (NULL when nothing remains). Regions from either
+    side appear; the portfolio row has ``region_code = 'all'`` and sums the unrounded region totals.
+    """
+    rating = F.lower(F.trim(F.col("slippage_risk")))
+    share = F.lit(keep_other)
+    for text, value in reversed(keep):
+        share = F.when(rating == text, F.lit(value)).otherwise(share)
+    booked = current_quarter_bookings(bookings).groupBy("region_code").agg(
+        F.sum("booking_amount_usd").alias("B"), F.sum("target_amount_usd").alias("T")
+    )
+    piped = latest_opportunity_snapshot(pipeline).groupBy("region_code").agg(
+        F.sum("weighted_pipeline_usd").alias("W"),
+        F.sum(F.col("weighted_pipeline_usd").cast("double") * share).alias("A"),
+    )
+    regional = booked.join(piped, "region_code", "full").select(
+        "region_code",
+        F.coalesce(F.col("B"), F.lit(0)).cast("double").alias("B"),
+        F.coalesce(F.col("T"), F.lit(0)).cast("double").alias("T"),
+        F.coalesce(F.col("W"), F.lit(0)).cast("double").alias("W"),
+        F.coalesce(F.col("A"), F.lit(0.0)).alias("A"),
+    )
+    # One row per region, so the portfolio total is a second small aggregate over the same rows.
+    portfolio = regional.agg(
+        F.lit("all").alias("region_code"),
+        F.coalesce(F.sum("B"), F.lit(0.0)).alias("B"),
+        F.coalesce(F.sum("T"), F.lit(0.0)).alias("T"),
+        F.coalesce(F.sum("W"), F.lit(0.0)).alias("W"),
+        F.coalesce(F.sum("A"), F.lit(0.0)).alias("A"),
+    )
+    both = regional.unionByName(portfolio)
+    remaining = floor_zero(F.col("T") - F.col("B"))
+    open_target = F.when(remaining > 0, remaining)
+    return both.select(
+        "region_code",
+        round_even(F.col("B"), 2).alias("bookings_usd"),
+        round_even(F.col("T"), 2).alias("target_usd"),
+        round_even(remaining, 2).alias("remaining_target_usd"),
+        round_even(F.col("W"), 2).alias("weighted_pipeline_usd"),
+        round_even(F.col("A"), 2).alias("risk_adjusted_pipeline_usd"),
+        round_even(ratio(F.col("W"), open_target), 4).alias("coverage_ratio"),
+        round_even(ratio(F.col("A"), open_target), 4).alias("risk_adjusted_coverage_ratio"),
+    )
+
+
 # Reference SQL (DuckDB) for the queries above, over tables registered under their own names.
 
 _QB = "(SELECT * FROM bookings WHERE booking_date >= (SELECT date_trunc('quarter', max(booking_date))::DATE FROM bookings))"

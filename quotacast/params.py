@@ -87,5 +87,10 @@ ALERT_DEFAULT_SEVERITY = "medium"
 ALERT_DEFAULT_ACCOUNT = "unknown"
 ALERT_DEFAULT_MESSAGE = ""
 
+# Risk-adjusted coverage: share of weighted pipeline counted per slippage rating (compared in lower case
+# without surrounding blanks); any other rating counts as medium.
+SLIPPAGE_KEEP = (("low", 1.0), ("medium", 0.75), ("high", 0.5))
+SLIPPAGE_KEEP_OTHER = 0.75
+
 # Late signals: an accepted event older than this many days at delivery is late.
 LATE_SIGNAL_DAYS = 7
