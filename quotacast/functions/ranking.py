@@ -5,6 +5,10 @@ results that grow with the data, ``with_position`` instead range-partitions on t
 value of the first key is spread over many tasks), sorts each partition, counts the rows per partition and
 adds the running count of the partitions before it. The counts table holds one row per partition, so
 broadcasting it is bounded by the partition count, not by the data.
+
+The range boundaries come from sampling, and a sample can differ between two evaluations of the same plan.
+The sorted, tagged rows are therefore checkpointed (to the session's reliable checkpoint folder) before they
+are counted and numbered, so both steps read the same partitions.
 """
 
 from __future__ import annotations
@@ -26,8 +30,8 @@ def with_position(
 ) -> DataFrame:
     """Add a 1-based, gap-free ``name`` column following ``order``, which must be a total order.
 
-    The sort runs distributed. The range exchange is planned once and reused by both the row-count branch
-    and the numbering branch, so both see the same partitions.
+    The sort runs distributed; the tagged rows are checkpointed once (eagerly), so counting and numbering
+    read identical partitions. Needs a checkpoint folder (``spark.checkpoint.dir``).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -36,6 +40,7 @@ def with_position(
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,17 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from quotacast import schemas
 
 
-def table_path(root: str, name: str, fmt: str = "parquet") -> str:
-    """Location of table ``name`` under ``root``: ``<root>/<name>.<fmt>``."""
-    return os.path.join(root, f"{name}.{fmt}")
+def table_path(root: str, name: str, fmt: str = "parquet", suffix: str | None = None) -> str:
+    """Location of table ``name`` under ``root``: ``<root>/<name><suffix>``, the suffix defaulting to ``.<fmt>``.
 
+    Extracts are ``<name>.parquet``; tables stored by the load jobs are folders named ``<name>`` (suffix "").
+    """
+    return os.path.join(root, f"{name}{'.' + fmt if suffix is None else suffix}")
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table with its declared schema; CSV needs a header row. The text ``NA`` is never read as null."""
+
+def read_table(
+    spark: SparkSession, root: str, name: str, fmt: str = "parquet", suffix: str | None = None
+) -> DataFrame:
+    """Read one table with its declared schema; CSV needs a header row. The text ``NA`` is never read as null.
+
+    A date-partitioned Parquet table keeps its declared column order.
+    """
     schema = schemas.TABLES[name][0]
-    path = table_path(root, name, fmt)
+    path = table_path(root, name, fmt, suffix)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     if fmt == "csv":
         return spark.read.schema(schema).option("header", True).csv(path)
     if fmt == "json":
@@ -35,11 +43,12 @@ class Tables:
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    suffix: str | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name, self.fmt)
+            self._cache[name] = read_table(self.spark, self.root, name, self.fmt, self.suffix)
         return self._cache[name]
 
     @property
@@ -71,6 +80,11 @@ class Tables:
         return self.get("alert_batches")
 
 
-def open_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> Tables:
+def open_tables(spark: SparkSession, root: str, fmt: str = "parquet", suffix: str | None = None) -> Tables:
     """Bundle of the tables stored under ``root``."""
-    return Tables(spark, root, fmt)
+    return Tables(spark, root, fmt, suffix)
+
+
+def open_store(spark: SparkSession, base: str) -> Tables:
+    """Bundle of the tables written by ``load_source_tables`` under ``base`` (facts partitioned by date)."""
+    return Tables(spark, base, "parquet", "")

@@ -206,3 +206,25 @@ def test_account_risk_positions_are_a_permutation(spark, odd_dir):
         *(open_tables(spark, odd_dir).get(n) for n in ("accounts", "pipeline_snapshots", "product_usage"))
     ).orderBy(*risk.risk_order()).collect()]
     assert [r.account_id for r in ranked.orderBy("position").collect()] == expected
+
+
+def test_reports_over_the_partitioned_store_equal_the_extracts_and_prune(spark, sf_mid, out_dir):
+    from quotacast.operators import forecast
+    from quotacast.sources.tables import open_store
+
+    jobs.load_source_tables(spark, sf_mid, out_dir)
+    stored = open_store(spark, out_dir)
+    extracts = open_tables(spark, sf_mid)
+    for tables in (stored, extracts):
+        assert tables.bookings.columns == schemas.BOOKINGS.fieldNames()
+    _same(
+        forecast.forecast_summary(stored.accounts, stored.bookings, stored.pipeline, stored.usage),
+        forecast.forecast_summary(extracts.accounts, extracts.bookings, extracts.pipeline, extracts.usage),
+    )
+    _same(risk.account_risk(stored.accounts, stored.pipeline, stored.usage), jobs.account_risk(spark, sf_mid))
+    from quotacast.operators.slices import latest_opportunity_snapshot
+
+    latest = latest_opportunity_snapshot(stored.pipeline)
+    latest.collect()
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan and "subquery" in plan.lower()
