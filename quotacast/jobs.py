@@ -335,3 +335,19 @@ def signal_ingest_stream(spark: SparkSession, root: str, out_dir: str | None = N
 def alert_outbox_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     source = table_path(root, "alert_batches")
     return feeds.alert_outbox_stream(spark, source, work_dir(spark, "alert_outbox_stream", out_dir))
+
+
+def signal_volume_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The daily signal volume as maintained by the roll-up stream over every delivery."""
+    source = table_path(root, "signal_batches")
+    paths = feeds.StreamPaths(work_dir(spark, "signal_volume_stream", out_dir))
+    feeds.run_to_end([feeds.start_signal_rollups(spark, source, paths)])
+    return feeds.signal_volume_from_partials(spark, paths)
+
+
+def latest_signal_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The newest accepted signal per account and target table as maintained by the roll-up stream."""
+    source = table_path(root, "signal_batches")
+    paths = feeds.StreamPaths(work_dir(spark, "latest_signal_stream", out_dir))
+    feeds.run_to_end([feeds.start_signal_rollups(spark, source, paths)])
+    return feeds.latest_signal_from_partials(spark, paths)

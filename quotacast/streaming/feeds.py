@@ -4,17 +4,31 @@ Deliveries are read as a file stream with the declared envelope schema. The hand
 micro-batch is a narrow projection with no shuffle and no watermark. Every output is a Parquet file sink with
 its own checkpoint: the sink's commit log makes each micro-batch land exactly once, so a stop and restart
 neither repeats nor loses committed rows. Accepted signals and rejects are two queries over the same source.
+A third query keeps the daily-volume and newest-signal roll-ups as small per-batch partials.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from quotacast import schemas
+from quotacast.functions.dates import utc_date
 from quotacast.operators import alerts, signals
 
 
@@ -109,3 +123,102 @@ def alert_outbox_stream(spark: SparkSession, source: str, base: str) -> DataFram
     run_to_end([start_alert_outbox(spark, source, paths)])
     schema = alerts.route_alerts(spark.createDataFrame([], schemas.ALERT_BATCHES)).schema
     return read_output(spark, paths, "outbox", schema)
+
+
+# Signal roll-ups maintained by the stream ------------------------------------------------------------------
+#
+# Each micro-batch of accepted signals is reduced to small partial aggregates, written under a folder named
+# by the batch id and a fresh attempt id. If a batch is replayed after a failure, its attempts hold the same
+# rows (a replay reads the same offsets), so readers keep one attempt per batch id. The reports then combine
+# the partials: counts and sums add up, distinct accounts come from the per-account partials, and the newest
+# signal is the greatest of the per-batch newest signals.
+
+_ORDER = ("received_at", "batch_id", "record_index")
+
+
+def _volume_partials(accepted: DataFrame) -> DataFrame:
+    value = F.col("value")
+    finite = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return accepted.groupBy(
+        "target_table", utc_date(F.col("received_at")).alias("received_date"), "account_id"
+    ).agg(F.count(F.lit(1)).alias("records"), F.sum(finite).alias("finite_value"))
+
+
+def _latest_partials(accepted: DataFrame) -> DataFrame:
+    return accepted.groupBy("target_table", "account_id").agg(
+        F.max_by(F.struct("event_date", "value", *_ORDER), F.struct(*_ORDER)).alias("latest")
+    )
+
+
+def start_signal_rollups(
+    spark: SparkSession, source: str, paths: StreamPaths, once: bool = True, files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Start the stream that keeps the daily-volume and newest-signal partials under ``paths``."""
+    accepted = signals.accepted_signals(read_deliveries(spark, source, "signal_batches", files_per_trigger))
+
+    def write_partials(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex[:12]
+        for name, partial in (("volume_partials", _volume_partials(batch)), ("latest_partials", _latest_partials(batch))):
+            folder = os.path.join(paths.table(name), f"batch={batch_id}", f"attempt={attempt}")
+            partial.write.mode("errorifexists").parquet(folder)
+
+    writer = accepted.writeStream.foreachBatch(write_partials).option(
+        "checkpointLocation", paths.checkpoint("rollups")
+    )
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
+    return writer.queryName(f"rollups_{abs(hash(paths.base)) % 10**8}").start()
+
+
+def _one_attempt_per_batch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    full = StructType(list(schema.fields) + [StructField("batch", LongType()), StructField("attempt", StringType())])
+    parts = spark.read.schema(full).parquet(folder)
+    chosen = parts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    # One row per micro-batch, so the chosen-attempt table stays small.
+    return parts.join(F.broadcast(chosen), ["batch", "attempt"])
+
+
+def signal_volume_from_partials(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """``signal_volume_by_day`` from the stream's partials."""
+    schema = StructType(
+        [
+            StructField("target_table", StringType()),
+            StructField("received_date", DateType()),
+            StructField("account_id", StringType()),
+            StructField("records", LongType()),
+            StructField("finite_value", DoubleType()),
+        ]
+    )
+    parts = _one_attempt_per_batch(spark, paths.table("volume_partials"), schema)
+    return parts.groupBy("target_table", "received_date").agg(
+        F.sum("records").alias("accepted_records"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.coalesce(F.sum("finite_value"), F.lit(0.0)).alias("value_total"),
+    )
+
+
+def latest_signal_from_partials(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """``latest_signal_per_account`` from the stream's partials."""
+    latest = StructType(
+        [
+            StructField("event_date", StringType()),
+            StructField("value", DoubleType()),
+            StructField("received_at", TimestampType()),
+            StructField("batch_id", LongType()),
+            StructField("record_index", IntegerType()),
+        ]
+    )
+    schema = StructType(
+        [StructField("target_table", StringType()), StructField("account_id", StringType()), StructField("latest", latest)]
+    )
+    parts = _one_attempt_per_batch(spark, paths.table("latest_partials"), schema)
+    order = F.struct(*[F.col(f"latest.{c}") for c in _ORDER])
+    best = parts.groupBy("target_table", "account_id").agg(F.max_by("latest", order).alias("latest"))
+    return best.select("target_table", "account_id", "latest.event_date", "latest.value", "latest.received_at",
+                       "latest.batch_id")
+
+
+def signal_rollups_stream(spark: SparkSession, source: str, base: str) -> tuple[DataFrame, DataFrame]:
+    """Run the roll-up stream over everything at ``source``; return (daily volume, newest signal per account)."""
+    paths = StreamPaths(base)
+    run_to_end([start_signal_rollups(spark, source, paths)])
+    return signal_volume_from_partials(spark, paths), latest_signal_from_partials(spark, paths)

@@ -108,6 +108,17 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, [tuple(_norm(v) for v in row) for row in rel.fetchall()]
 
 
+def assert_same_frames(got_df, expected_df, rel: float = 1e-9) -> None:
+    """Two DataFrames hold the same multiset of rows, doubles compared with a relative tolerance."""
+    assert list(got_df.columns) == list(expected_df.columns), (got_df.columns, expected_df.columns)
+    got, expected = rows_of_spark(got_df), rows_of_spark(expected_df)
+    assert len(got) == len(expected), (len(got), len(expected))
+    got.sort(key=_sort_key)
+    expected.sort(key=_sort_key)
+    for g, e in zip(got, expected):
+        assert len(g) == len(e) and all(_close(x, y, rel) for x, y in zip(g, e)), (g, e)
+
+
 def assert_same_rows(df, con, sql: str, rel: float = 1e-9) -> None:
     """The Spark result equals the SQL result as a multiset of rows, with column names in the same order."""
     columns, expected = rows_of_duck(con, sql)

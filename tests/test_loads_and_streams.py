@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from conftest import assert_same_frames, rows_of_spark
 from quotacast import jobs, schemas
 from quotacast.operators import alerts, risk, signals
 from quotacast.plans import loads, refresh
@@ -228,3 +228,18 @@ def test_reports_over_the_partitioned_store_equal_the_extracts_and_prune(spark,
     latest.collect()
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan and "subquery" in plan.lower()
+
+
+def test_signal_rollups_stream_equals_batch_across_restart(spark, sf_small, out_dir):
+    source = os.path.join(sf_small, "signal_batches.parquet")
+    inbox = os.path.join(out_dir, "inbox")
+    os.makedirs(inbox)
+    files = _split_copy(spark, source, inbox, 4)
+    paths = feeds.StreamPaths(os.path.join(out_dir, "rollups"))
+    for chunk in (files[:1], files[1:]):
+        for f in chunk:
+            shutil.copy(f, inbox)
+        feeds.run_to_end([feeds.start_signal_rollups(spark, inbox, paths, files_per_trigger=1)])
+    batches = spark.read.parquet(source)
+    assert_same_frames(feeds.signal_volume_from_partials(spark, paths), signals.signal_volume_by_day(batches))
+    _same(feeds.latest_signal_from_partials(spark, paths), signals.latest_signal_per_account(batches))
