@@ -13,7 +13,7 @@ from quotacast import params
 from quotacast.functions.dates import month_start, quarter_start
 from quotacast.functions.numeric import mean, money, ratio, round_even
 from quotacast.operators.forecast import renewal_exposure
-from quotacast.operators.risk import account_risk_unranked
+from quotacast.operators.risk import ACCOUNT_RISK_SQL, account_risk_unranked
 from quotacast.operators.slices import (
     current_quarter_bookings,
     latest_opportunity_snapshot,
@@ -190,3 +190,22 @@ SELECT account_id, usage_decline, support_drag, renewal_due,
        (usage_decline::INT + support_drag::INT + renewal_due::INT)::INT AS flags
 FROM f WHERE usage_decline OR support_drag OR renewal_due
 """
+
+ACCOUNT_360_SQL = f"""
+WITH a AS (SELECT account_id, any_value(region_code) AS region_code, any_value(segment) AS segment,
+                  any_value(contract_value_usd)::DOUBLE AS contract_value_usd, any_value(renewal_date) AS renewal_date
+           FROM accounts GROUP BY account_id),
+     b AS (SELECT account_id, sum(booking_amount_usd) AS q FROM bookings
+           WHERE booking_date >= (SELECT date_trunc('quarter', max(booking_date))::DATE FROM bookings) GROUP BY 1),
+     p AS (SELECT account_id, sum(weighted_pipeline_usd) AS w FROM pipeline_snapshots
+           WHERE snapshot_date = (SELECT max(snapshot_date) FROM pipeline_snapshots) GROUP BY 1),
+     u AS (SELECT account_id, sum(satisfaction_score)::DOUBLE / count(satisfaction_score) AS s,
+                  sum(support_tickets)::DOUBLE / count(support_tickets) AS t FROM {_LU} GROUP BY 1),
+     r AS (SELECT account_id, region_code, max(risk_score) AS risk_score FROM ({{risk}}) GROUP BY 1, 2)
+SELECT a.account_id, a.region_code, a.segment, a.contract_value_usd, a.renewal_date,
+       coalesce(b.q, 0)::DOUBLE AS quarter_bookings_usd, coalesce(p.w, 0)::DOUBLE AS weighted_pipeline_usd,
+       u.s AS avg_satisfaction_score, u.t AS avg_support_tickets, r.risk_score,
+       a.account_id IN ({_EXPOSED}) AS renewal_at_risk
+FROM a LEFT JOIN b USING (account_id) LEFT JOIN p USING (account_id) LEFT JOIN u USING (account_id)
+       LEFT JOIN r ON r.account_id = a.account_id AND r.region_code = a.region_code
+""".replace("{risk}", ACCOUNT_RISK_SQL)

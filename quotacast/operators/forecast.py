@@ -483,3 +483,27 @@ SELECT segment, B AS bookings_usd, T AS target_usd,
        round_even(B / nullif(T, 0) * 100 * 10, 0) / 10 AS attainment_pct
 FROM g
 """
+
+SCENARIO_LOOKUP_SQL = f"""
+SELECT scenario_name, revenue_uplift_usd, attainment_pct, notes FROM ({FORECAST_SCENARIOS_SQL})
+WHERE scenario_name = 'combined_play'
+"""
+
+RISK_ADJUSTED_COVERAGE_SQL = f"""
+WITH b AS (SELECT region_code, sum(booking_amount_usd) AS B, sum(target_amount_usd) AS T FROM {_QB} GROUP BY 1),
+     p AS (SELECT region_code, sum(weighted_pipeline_usd) AS W,
+                  sum(weighted_pipeline_usd::DOUBLE * CASE lower(trim(slippage_risk)) WHEN 'low' THEN 1.0
+                      WHEN 'medium' THEN 0.75 WHEN 'high' THEN 0.5 ELSE 0.75 END) AS A
+           FROM {_LP} GROUP BY 1),
+     r AS (SELECT coalesce(b.region_code, p.region_code) AS region_code, coalesce(B, 0)::DOUBLE AS B,
+                  coalesce(T, 0)::DOUBLE AS T, coalesce(W, 0)::DOUBLE AS W, coalesce(A, 0.0) AS A
+           FROM b FULL JOIN p ON b.region_code = p.region_code),
+     u AS (SELECT * FROM r UNION ALL SELECT 'all', sum(B), sum(T), sum(W), sum(A) FROM r)
+SELECT region_code, round_even(B * 100, 0) / 100 AS bookings_usd, round_even(T * 100, 0) / 100 AS target_usd,
+       round_even(greatest(T - B, 0) * 100, 0) / 100 AS remaining_target_usd,
+       round_even(W * 100, 0) / 100 AS weighted_pipeline_usd,
+       round_even(A * 100, 0) / 100 AS risk_adjusted_pipeline_usd,
+       round_even(W / nullif(greatest(T - B, 0), 0) * 10000, 0) / 10000 AS coverage_ratio,
+       round_even(A / nullif(greatest(T - B, 0), 0) * 10000, 0) / 10000 AS risk_adjusted_coverage_ratio
+FROM u
+"""

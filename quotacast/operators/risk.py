@@ -13,6 +13,7 @@ from quotacast import params
 from quotacast.functions.numeric import mean, money, round_even
 from quotacast.functions.ranking import top, with_position, with_small_position
 from quotacast.functions.text import one_decimal, whole_money
+from quotacast.operators.forecast import FORECAST_SUMMARY_SQL, REGIONAL_FORECAST_SQL
 from quotacast.operators.slices import latest_opportunity_snapshot, latest_usage_snapshot
 
 
@@ -274,3 +275,35 @@ SELECT product_family, count(*) AS accounts, sum(weighted_pipeline_usd) AS weigh
        count(*) FILTER (WHERE recommended_action = 'Escalate commercial review and tighten close plan') AS escalations
 FROM ({ACCOUNT_RISK_SQL}) GROUP BY product_family
 """
+
+REGIONAL_ALERTS_SQL_TEMPLATE = """
+SELECT position, region_code,
+       CASE WHEN forecast_gap_usd > 400000 THEN 'high' ELSE 'medium' END AS severity, forecast_gap_usd,
+       'Region ' || region_code || ' forecast gap remains $' || format('{{:,.0f}}', forecast_gap_usd) || '.' AS message,
+       'Review conversion assumptions, renewal slippage, and regional recovery plans.' AS recommended_action
+FROM ({regional}) WHERE forecast_gap_usd > 0
+"""
+
+FORECAST_ALERTS_SQL_TEMPLATE = """
+WITH s AS ({summary}),
+     r AS ({risk}),
+     a AS (
+       SELECT 0 AS k, CASE WHEN forecast_gap_usd > 400000 THEN 'high' ELSE 'medium' END AS severity,
+              'portfolio' AS account_id, 'all' AS region_code,
+              'Current-quarter forecast gap remains $' || format('{{:,.0f}}', forecast_gap_usd) || '.' AS message,
+              'Review conversion assumptions, renewal slippage, and regional recovery plans.' AS recommended_action
+       FROM s WHERE forecast_gap_usd > 0
+       UNION ALL
+       SELECT position, CASE WHEN risk_score >= 62 THEN 'high' ELSE 'medium' END, account_id, region_code,
+              coalesce(account_name, 'nan') || ' is carrying elevated forecast risk with score '
+                || coalesce(printf('%.1f', risk_score), 'nan') || '.',
+              recommended_action
+       FROM r WHERE position <= 5)
+SELECT row_number() OVER (ORDER BY k)::INT AS position, severity, account_id, region_code, message,
+       recommended_action
+FROM a
+"""
+
+REGIONAL_ALERTS_SQL = REGIONAL_ALERTS_SQL_TEMPLATE.format(regional=REGIONAL_FORECAST_SQL)
+
+FORECAST_ALERTS_SQL = FORECAST_ALERTS_SQL_TEMPLATE.format(summary=FORECAST_SUMMARY_SQL, risk=ACCOUNT_RISK_SQL)

@@ -142,3 +142,17 @@ def risk_csv_readback(tables: Tables, base: str) -> DataFrame:
     path = os.path.join(base, "pipeline_risk_csv")
     store.write_csv(ranked, path)
     return store.read_csv(tables.spark, path, ranked.schema)
+
+
+EXECUTIVE_HIGHLIGHTS_SQL = f"""
+WITH s AS ({forecast.FORECAST_SUMMARY_SQL}),
+     g AS (SELECT region_code AS top_region_code, forecast_gap_usd AS top_region_gap_usd,
+                  weighted_pipeline_usd AS top_region_pipeline_usd
+           FROM ({forecast.REGIONAL_FORECAST_SQL}) WHERE position = 1),
+     a AS (SELECT account_id AS top_account_id, account_name AS top_account_name, risk_score AS top_risk_score,
+                  recommended_action AS top_action
+           FROM ({risk.ACCOUNT_RISK_SQL}) WHERE position = 1)
+SELECT * FROM s LEFT JOIN g ON true LEFT JOIN a ON true
+"""
+
+RISK_CSV_READBACK_SQL = risk.ACCOUNT_RISK_SQL
