@@ -173,8 +173,7 @@ def _one_attempt_per_batch(spark: SparkSession, folder: str, schema: StructType)
     full = StructType(list(schema.fields) + [StructField("batch", LongType()), StructField("attempt", StringType())])
     parts = spark.read.schema(full).parquet(folder)
     chosen = parts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    # One row per micro-batch, so the chosen-attempt table stays small.
-    return parts.join(F.broadcast(chosen), ["batch", "attempt"])
+    return parts.join(chosen, ["batch", "attempt"])
 
 
 def signal_volume_from_partials(spark: SparkSession, paths: StreamPaths) -> DataFrame:
