@@ -13,13 +13,46 @@ _ROUND_LIMIT = 1e15
 def round_even(col: Column, places: int) -> Column:
     """Round a double to ``places`` decimals, halves to even, by scaling: ``rint(x * 10^n) / 10^n``.
 
-    NaN and infinities pass through; NULL stays NULL.
+    This is NumPy's rule (the scaled product is rounded first), used for the columnar reports. NaN and
+    infinities pass through; NULL stays NULL.
     """
     scale = float(10**places)
     x = col.cast("double")
     return F.when(F.abs(x) < _ROUND_LIMIT, F.rint(x * F.lit(scale)) / F.lit(scale)).otherwise(x)
 
 
+# Veltkamp's splitting constant 2^27 + 1: splits a double into two halves whose products are exact.
+_SPLIT = 134217729.0
+
+
+def round_exact(col: Column, places: int) -> Column:
+    """Round a double to ``places`` decimals on its exact binary value, halves to even (as Python's round).
+
+    ``x * 10^n`` is computed together with its rounding error (Dekker's two-product, in plain double
+    arithmetic); when the scaled product lands exactly on a half, the sign of the error says on which side
+    the exact value lies, so a near-tie such as 2.675 (stored just below 2.675) rounds down, as it should.
+    """
+    scale = float(10**places)
+    x = col.cast("double")
+    s = F.lit(scale)
+    product = x * s
+    cx = F.lit(_SPLIT) * x
+    x_hi = cx - (cx - x)
+    x_lo = x - x_hi
+    cs = _SPLIT * scale
+    s_hi = cs - (cs - scale)
+    s_lo = scale - s_hi
+    error = ((x_hi * F.lit(s_hi) - product) + x_hi * F.lit(s_lo) + x_lo * F.lit(s_hi)) + x_lo * F.lit(s_lo)
+    low = F.floor(product).cast("double")
+    tie = (product - low) == F.lit(0.5)
+    whole = (
+        F.when(tie & (error > 0), low + F.lit(1.0))
+        .when(tie & (error < 0), low)
+        .otherwise(F.rint(product))
+    )
+    return F.when(F.abs(x) < _ROUND_LIMIT, whole / s).otherwise(x)
+
+
 def money(col: Column) -> Column:
     """Exact decimal sum of a money column, as a double (0 for no rows)."""
     return F.coalesce(F.sum(col), F.lit(0)).cast("double")

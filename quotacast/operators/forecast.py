@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotacast import params
 from quotacast.functions.dates import quarter_start
-from quotacast.functions.numeric import floor_zero, money, ratio, round_even
+from quotacast.functions.numeric import floor_zero, money, ratio, round_even, round_exact
 from quotacast.functions.ranking import with_small_position
 from quotacast.operators.slices import (
     current_quarter_bookings,
@@ -135,15 +135,15 @@ def forecast_summary(
     )
     scope = accounts.agg(F.count_distinct("account_id").alias("accounts_in_scope"))
     b, t, w = F.col("B"), F.col("T"), F.col("W")
-    attainment = F.when(t == 0, F.lit(0.0)).otherwise(round_even(ratio(b, t) * 100, 1))
+    attainment = F.when(t == 0, F.lit(0.0)).otherwise(round_exact(ratio(b, t) * 100, 1))
     return scope.crossJoin(qb).crossJoin(lp).crossJoin(risk).select(
         F.col("accounts_in_scope").cast("bigint").alias("accounts_in_scope"),
-        round_even(b, 2).alias("current_quarter_bookings_usd"),
-        round_even(t, 2).alias("quarterly_target_usd"),
+        round_exact(b, 2).alias("current_quarter_bookings_usd"),
+        round_exact(t, 2).alias("quarterly_target_usd"),
         attainment.alias("attainment_pct"),
-        round_even(w, 2).alias("weighted_pipeline_usd"),
-        round_even(F.col("R"), 2).alias("projected_renewal_risk_usd"),
-        round_even(floor_zero(t - (b + w * conversion)), 2).alias("forecast_gap_usd"),
+        round_exact(w, 2).alias("weighted_pipeline_usd"),
+        round_exact(F.col("R"), 2).alias("projected_renewal_risk_usd"),
+        round_exact(floor_zero(t - (b + w * conversion)), 2).alias("forecast_gap_usd"),
     )
 
 
@@ -209,8 +209,8 @@ def forecast_scenarios(summary: DataFrame, conversion: float = params.PIPELINE_C
         .select(
             "position",
             "scenario_name",
-            round_even(proj - base, 2).alias("revenue_uplift_usd"),
-            round_even(ratio(proj, t) * 100, 1).alias("attainment_pct"),
+            round_exact(proj - base, 2).alias("revenue_uplift_usd"),
+            round_exact(ratio(proj, t) * 100, 1).alias("attainment_pct"),
             F.array(F.col("note")).alias("notes"),
         )
     )
@@ -229,7 +229,7 @@ def gap_closing_uplift(summary: DataFrame) -> DataFrame:
     return summary.select(
         g.alias("forecast_gap_usd"),
         w.alias("weighted_pipeline_usd"),
-        round_even(ratio(g, w), 4).alias("required_conversion_uplift"),
+        round_exact(ratio(g, w), 4).alias("required_conversion_uplift"),
     )
 
 

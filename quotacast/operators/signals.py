@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotacast import params
 from quotacast.functions.dates import utc_date
-from quotacast.functions.numeric import round_even
+from quotacast.functions.numeric import round_exact
 from quotacast.functions.text import ISO_DATE_PATTERN, is_number, strip
 
 REJECT_REASONS = ("bad_value", "bad_type", "missing_account", "missing_date")
@@ -84,7 +84,7 @@ def accepted_signals(batches: DataFrame) -> DataFrame:
         checks["target_table"].alias("target_table"),
         checks["account_id"].alias("account_id"),
         checks["event_date"].alias("event_date"),
-        round_even(checks["value"], 2).alias("value"),
+        round_exact(checks["value"], 2).alias("value"),
     )
 
 

@@ -396,3 +396,14 @@ def test_with_position_matches_a_global_sort(spark):
     expected = df.orderBy(F.desc("a"), F.asc("b")).collect()
     assert [r.position for r in ranked] == list(range(1, 5001))
     assert [(r.a, r.b) for r in ranked] == [(r.a, r.b) for r in expected]
+
+
+def test_exact_rounding_matches_python(spark):
+    from quotacast.functions.numeric import round_exact
+
+    values = [2.675, 12.345, 0.125, 0.375, 1.005, -2.675, 1081539.405, 2.5, 3.5, -0.5, 1e14 + 0.125, 123.456789]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.y for r in df.select(round_exact(F.col("x"), 2).alias("y")).collect()]
+    assert got == [round(v, 2) for v in values]
+    one = [r.y for r in df.select(round_exact(F.col("x"), 0).alias("y")).collect()]
+    assert one == [float(round(v)) for v in values]
