@@ -17,8 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Options for a CSV round trip: quotes as RFC 4180 does, line breaks inside quoted text, NULL written as \N
-# so that it stays apart from empty text (written as ""). ``NA`` has no special meaning.
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": "\\N"}
+# so that it stays apart from empty text (written as ""), and blanks at either end of a value kept (the
+# writer would otherwise trim them). ``NA`` has no special meaning.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "multiLine": "true",
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> None:
@@ -35,11 +44,20 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    mode: str = "overwrite",
+    sort_by: Sequence[str] = (),
+) -> None:
     """Write ``df`` as Parquet. A partitioned write is rebalanced on the partition column first, so each
-    partition folder gets few files, while adaptive execution still splits an oversized date."""
+    partition folder gets few files, while adaptive execution still splits an oversized date. ``sort_by``
+    orders rows inside each file, which keeps Parquet min/max statistics tight for filters on those columns."""
     if partition_by:
         df = df.hint("rebalance", partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)

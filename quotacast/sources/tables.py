@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from quotacast import schemas
+from quotacast.sources.store import CSV_OPTIONS
 
 
 def table_path(root: str, name: str, fmt: str = "parquet", suffix: str | None = None) -> str:
@@ -21,7 +22,8 @@ def table_path(root: str, name: str, fmt: str = "parquet", suffix: str | None =
 def read_table(
     spark: SparkSession, root: str, name: str, fmt: str = "parquet", suffix: str | None = None
 ) -> DataFrame:
-    """Read one table with its declared schema; CSV needs a header row. The text ``NA`` is never read as null.
+    """Read one table with its declared schema; CSV is read as ``store.write_csv`` writes it (header row,
+    NULL as ``\\N``). The text ``NA`` is never read as null.
 
     A date-partitioned Parquet table keeps its declared column order.
     """
@@ -30,7 +32,7 @@ def read_table(
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(path)
+        return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     raise ValueError(f"unsupported table format: {fmt}")

@@ -79,7 +79,8 @@ def start_signal_ingest(
     there now and stop (``availableNow``); otherwise they keep running every 30 seconds.
     """
     deliveries = read_deliveries(spark, source, "signal_batches", files_per_trigger)
-    accepted = signals.normalize_signals(deliveries)
+    # The handler's "accepted" count, reported per micro-batch in the query progress.
+    accepted = signals.normalize_signals(deliveries).observe("ingest", F.count(F.lit(1)).alias("accepted"))
     rejected = signals.signal_rejects(read_deliveries(spark, source, "signal_batches", files_per_trigger))
     return [
         _start(accepted, paths, "staging", "target_table", once),

@@ -243,3 +243,30 @@ def test_signal_rollups_stream_equals_batch_across_restart(spark, sf_small, out_
     batches = spark.read.parquet(source)
     assert_same_frames(feeds.signal_volume_from_partials(spark, paths), signals.signal_volume_by_day(batches))
     _same(feeds.latest_signal_from_partials(spark, paths), signals.latest_signal_per_account(batches))
+
+
+def test_views_answer_the_sample_questions(spark, sf_mid, out_dir):
+    from conftest import assert_same_frames
+    from quotacast.plans import views
+
+    tables = open_tables(spark, sf_mid)
+    views.register_views(tables)
+    by_view = spark.sql(views.QUARTERLY_PERFORMANCE_QUERY)
+    assert_same_frames(by_view, jobs.quarterly_performance(spark, sf_mid).drop("position"))
+    top = spark.sql(views.HIGH_SLIPPAGE_QUERY).collect()
+    expected = jobs.high_slippage_accounts(spark, sf_mid).orderBy("position").collect()
+    assert [r.account_id for r in top] == [r.account_id for r in expected]
+    assert_same_frames(spark.table("vw_pipeline_risk"), jobs.account_opportunity_history(spark, sf_mid))
+    kpis = views.materialize_exec_kpis(tables, out_dir, table="mv_exec_kpis_test", as_of="2026-03-31")
+    assert_same_frames(kpis, jobs.exec_kpis(spark, sf_mid, as_of="2026-03-31"))
+
+
+def test_export_tables_csv_round_trips(spark, odd_dir, out_dir):
+    from conftest import assert_same_frames
+    from quotacast.sources.tables import read_table
+
+    tables = open_tables(spark, odd_dir)
+    loads.export_tables_csv(tables, out_dir)
+    for name in schemas.WAREHOUSE_TABLES:
+        back = read_table(spark, out_dir, name, fmt="csv", suffix="")
+        assert_same_frames(back, tables.get(name))
