@@ -114,15 +114,25 @@ def account_risk(accounts: DataFrame, pipeline: DataFrame, usage: DataFrame) ->
     return with_position(account_risk_unranked(accounts, pipeline, usage), risk_order())
 
 
-def clamp_limit(limit: int | None) -> int:
-    """A caller's row limit clamped to 1..50; ``None`` means the default of 10."""
+def clamp_limit(limit: int | None, cap: int | None = None) -> int:
+    """A caller's row limit clamped to 1..50 (and to ``cap`` when given); ``None`` means the default of 10."""
     asked = params.QUEUE_DEFAULT if limit is None else int(limit)
-    return max(params.QUEUE_MIN, min(params.QUEUE_MAX, asked))
+    upper = params.QUEUE_MAX if cap is None else min(params.QUEUE_MAX, cap)
+    return max(params.QUEUE_MIN, min(upper, asked))
 
 
-def risk_queue(accounts: DataFrame, pipeline: DataFrame, usage: DataFrame, limit: int | None = None) -> DataFrame:
-    """The first ``clamp(limit, 1, 50)`` rows of the account risk ranking, as a distributed top-k."""
-    ranked = top(account_risk_unranked(accounts, pipeline, usage), risk_order(), clamp_limit(limit))
+def risk_queue(
+    accounts: DataFrame,
+    pipeline: DataFrame,
+    usage: DataFrame,
+    limit: int | None = None,
+    cap: int | None = None,
+) -> DataFrame:
+    """The first ``clamp(limit, 1, 50)`` rows of the account risk ranking, as a distributed top-k.
+
+    ``cap`` bounds the rows further, e.g. ``cap=12`` serves only what a saved dashboard snapshot holds.
+    """
+    ranked = top(account_risk_unranked(accounts, pipeline, usage), risk_order(), clamp_limit(limit, cap))
     return ranked.select(
         "position",
         "account_id",

@@ -112,8 +112,13 @@ def read_section(spark: SparkSession, path: str, schema: StructType, section: st
     return saved.select(f"{section}.*")
 
 
-def refresh(tables: Tables, base: str, title: str = params.SNAPSHOT_TITLE) -> dict[str, str]:
-    """The batch refresh: summary JSON, regional and risk CSVs, and the snapshot JSON, under ``base``."""
+def refresh(
+    tables: Tables, base: str, title: str = params.SNAPSHOT_TITLE, dashboard_copy: str | None = None
+) -> dict[str, str]:
+    """The batch refresh: summary JSON, regional and risk CSVs, and the snapshot JSON, under ``base``.
+
+    ``dashboard_copy`` names a second folder that receives the same snapshot, for the dashboard to fetch.
+    """
     summary = forecast.forecast_summary(tables.accounts, tables.bookings, tables.pipeline, tables.usage)
     paths = {
         "summary": os.path.join(base, "forecast_summary"),
@@ -125,6 +130,10 @@ def refresh(tables: Tables, base: str, title: str = params.SNAPSHOT_TITLE) -> di
     store.write_csv(forecast.regional_forecast(tables.bookings, tables.pipeline).orderBy("position"), paths["regional_forecast"])
     store.write_csv(risk.account_risk(tables.accounts, tables.pipeline, tables.usage).orderBy("position"), paths["pipeline_risk"])
     write_snapshot(report_snapshot(tables, title), paths["snapshot"])
+    if dashboard_copy:
+        saved = tables.spark.read.schema(report_snapshot(tables, title).schema).json(paths["snapshot"])
+        write_snapshot(saved, dashboard_copy)
+        paths["dashboard_copy"] = dashboard_copy
     return paths
 
 

@@ -407,3 +407,9 @@ def test_exact_rounding_matches_python(spark):
     assert got == [round(v, 2) for v in values]
     one = [r.y for r in df.select(round_exact(F.col("x"), 0).alias("y")).collect()]
     assert one == [float(round(v)) for v in values]
+
+
+def test_queue_cap_serves_only_the_snapshot_rows(spark):
+    assert risk.clamp_limit(50, cap=12) == 12
+    assert risk.clamp_limit(5, cap=12) == 5
+    assert risk.clamp_limit(None) == 10 and risk.clamp_limit(0) == 1 and risk.clamp_limit(99) == 50
