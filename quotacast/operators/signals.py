@@ -21,14 +21,11 @@ REJECT_REASONS = ("bad_value", "bad_type", "missing_account", "missing_date")
 
 
 def _parse_number(text: Column) -> Column:
-    """Double of validated number text; NaN and the infinities are read in any case, with optional sign."""
-    lowered = F.lower(text)
-    return (
-        F.when(lowered.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(lowered.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-        .when(lowered.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
-        .otherwise(text.try_cast("double"))
-    )
+    """Double of number text already validated by ``is_number``.
+
+    Spark's cast reads NaN and the infinities in any case and with a sign, except a negative NaN.
+    """
+    return F.when(F.lower(text) == "-nan", F.lit(float("nan"))).otherwise(text.try_cast("double"))
 
 
 def record_checks(record: Column) -> dict[str, Column]:
@@ -74,17 +71,30 @@ def signal_records(batches: DataFrame) -> DataFrame:
 
 
 def accepted_signals(batches: DataFrame) -> DataFrame:
-    """Kept records with their cleaned fields, rounded value and delivery time."""
+    """Kept records with their cleaned fields, rounded value and delivery time.
+
+    The parsed value is projected once before rounding: the rounding expression uses its input many times,
+    and Spark keeps a projection of a costly expression separate rather than repeating it.
+    """
     records = signal_records(batches)
     checks = record_checks(F.col("record"))
-    return records.where(checks["kept"]).select(
+    parsed = records.where(checks["kept"]).select(
         "batch_id",
         "record_index",
         "received_at",
         checks["target_table"].alias("target_table"),
         checks["account_id"].alias("account_id"),
         checks["event_date"].alias("event_date"),
-        round_exact(checks["value"], 2).alias("value"),
+        checks["value"].alias("_parsed"),
+    )
+    return parsed.select(
+        "batch_id",
+        "record_index",
+        "received_at",
+        "target_table",
+        "account_id",
+        "event_date",
+        round_exact(F.col("_parsed"), 2).alias("value"),
     )
 
 

@@ -159,9 +159,17 @@ def start_signal_rollups(
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex[:12]
-        for name, partial in (("volume_partials", _volume_partials(batch)), ("latest_partials", _latest_partials(batch))):
-            folder = os.path.join(paths.table(name), f"batch={batch_id}", f"attempt={attempt}")
-            partial.write.mode("errorifexists").parquet(folder)
+        # Both partials read the micro-batch; keep it once instead of exploding the envelopes twice.
+        batch.persist()
+        try:
+            for name, partial in (
+                ("volume_partials", _volume_partials(batch)),
+                ("latest_partials", _latest_partials(batch)),
+            ):
+                folder = os.path.join(paths.table(name), f"batch={batch_id}", f"attempt={attempt}")
+                partial.write.mode("errorifexists").parquet(folder)
+        finally:
+            batch.unpersist()
 
     writer = accepted.writeStream.foreachBatch(write_partials).option(
         "checkpointLocation", paths.checkpoint("rollups")
