@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every session running these jobs should have: UTC dates, adaptive execution with skew handling,
-# and no web UI.
+# ANSI semantics, and no web UI.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +16,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files of ranked results are removed by Spark once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
