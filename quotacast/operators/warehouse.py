@@ -165,8 +165,13 @@ def exec_kpis_per_account(
     """
     distinct_accounts = accounts.distinct()
     known = accounts.select("account_id").distinct()
-    score = usage.join(known, "account_id", "left_semi").agg(
-        mean(F.col("satisfaction_score")).alias("avg_satisfaction_score")
+    # Usage is reduced per account before the semi join, so an account with a huge share of usage rows
+    # reaches the join as one row.
+    per_account = usage.groupBy("account_id").agg(
+        F.sum("satisfaction_score").alias("_sum"), F.count("satisfaction_score").alias("_n")
+    )
+    score = per_account.join(known, "account_id", "left_semi").agg(
+        (F.sum("_sum").cast("double") / F.sum("_n").cast("double")).alias("avg_satisfaction_score")
     )
     high_ids = (
         account_opportunity_history(pipeline).where(F.col("slippage_risk") == "high").select("account_id").distinct()
