@@ -115,10 +115,14 @@ def test_validate_fact_tables_counts_add_up(spark, odd_dir, out_dir):
     for name in schemas.FACT_TABLES:
         total = sum(r.rows for r in counts if r.table_name == name)
         assert total == pq.ParquetFile(os.path.join(odd_dir, f"{name}.parquet")).metadata.num_rows
-    clean = store.read_stored(spark, os.path.join(out_dir, "validated", "bookings"), schemas.BOOKINGS)
+    clean = store.read_stored(spark, loads.validated_path(out_dir, "bookings"), schemas.BOOKINGS)
     key = list(schemas.TABLES["bookings"][2])
     assert clean.groupBy(*key).count().where("count > 1").count() == 0
     assert clean.dropna().count() == clean.count()
+    held = loads.quarantine(spark, out_dir, "bookings")
+    expected = {r.outcome: r.rows for r in counts if r.table_name == "bookings" and r.outcome != "clean"}
+    assert {r.outcome: r["count"] for r in held.groupBy("outcome").count().collect()} == expected
+    assert held.columns == schemas.BOOKINGS.fieldNames() + ["outcome"]
 
 
 def test_risk_csv_round_trip_keeps_values(spark, odd_dir, out_dir):
