@@ -184,7 +184,15 @@ def forecast_alerts(
     Both parts are at most six rows; ``position`` numbers the combined list from 1.
     """
     ranked = top(account_risk_unranked(accounts, pipeline, usage), risk_order(), accounts_alerted)
-    alerts = portfolio_alert(summary).unionByName(account_alerts(ranked))
+    return alerts_from_ranked(summary, ranked, accounts_alerted)
+
+
+def alerts_from_ranked(
+    summary: DataFrame, ranked: DataFrame, accounts_alerted: int = params.ACCOUNT_ALERTS
+) -> DataFrame:
+    """The alert list from a summary row and already ranked risk rows (only positions up to the limit)."""
+    chosen = ranked.where(F.col("position") <= accounts_alerted)
+    alerts = portfolio_alert(summary).unionByName(account_alerts(chosen))
     return with_small_position(alerts.withColumnRenamed("position", "_rank"), [F.asc("_rank")]).select(
         "position", "severity", "account_id", "region_code", "message", "recommended_action"
     )

@@ -52,8 +52,10 @@ def report_snapshot(tables: Tables, title: str = params.SNAPSHOT_TITLE) -> DataF
         params.SNAPSHOT_REGIONS,
     )
     unranked = risk.account_risk_unranked(tables.accounts, tables.pipeline, tables.usage)
-    accounts = top(unranked, risk.risk_order(), params.SNAPSHOT_ACCOUNTS)
-    alerts = risk.forecast_alerts(summary, tables.accounts, tables.pipeline, tables.usage)
+    accounts = top(unranked, risk.risk_order(), max(params.SNAPSHOT_ACCOUNTS, params.ACCOUNT_ALERTS))
+    # The alerts' top accounts are the first rows of the same ranking, so the risk is scored once.
+    alerts = risk.alerts_from_ranked(summary, accounts)
+    accounts = accounts.where(F.col("position") <= params.SNAPSHOT_ACCOUNTS)
     scenarios = forecast.forecast_scenarios(summary)
     return (
         summary.select(F.lit(title).alias("title"), F.struct(*summary.columns).alias("summary"))
