@@ -13,6 +13,7 @@ from quotacast import params
 from quotacast.functions.dates import quarter_start
 from quotacast.functions.numeric import floor_zero, money, ratio, round_even, round_exact
 from quotacast.functions.ranking import with_small_position
+from quotacast.functions.skew import split_hot_join
 from quotacast.operators.slices import (
     current_quarter_bookings,
     latest_opportunity_snapshot,
@@ -62,7 +63,8 @@ def renewal_exposure(
     """
     lu = latest_usage_snapshot(usage)
     contracts = accounts.select("account_id", "contract_value_usd", "renewal_date")
-    pairs = lu.join(contracts, "account_id")
+    # Raw usage rows meet account rows here, so an account with a large share of the rows is split.
+    pairs = split_hot_join(lu, contracts, ["account_id"], "inner")
     keep = _at_risk(
         F.col("usage_date"),
         F.col("renewal_date"),

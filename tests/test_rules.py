@@ -413,3 +413,21 @@ def test_queue_cap_serves_only_the_snapshot_rows(spark):
     assert risk.clamp_limit(50, cap=12) == 12
     assert risk.clamp_limit(5, cap=12) == 5
     assert risk.clamp_limit(None) == 10 and risk.clamp_limit(0) == 1 and risk.clamp_limit(99) == 50
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_split_hot_join_equals_plain_join(spark, how):
+    from conftest import assert_same_frames
+    from quotacast.functions.skew import hot_keys, split_hot_join
+
+    # Invented rows: key "hot" carries half of the left side; key "lonely" has no right rows.
+    left = spark.createDataFrame(
+        [("hot", i, i % 3) for i in range(600)] + [(f"k{i % 40}", i, 1) for i in range(560)]
+        + [("lonely", 1, 1), (None, 2, 2)],
+        "k string, n int, m int",
+    )
+    right = spark.createDataFrame([("hot", "H1"), ("hot", "H2")] + [(f"k{i}", f"V{i}") for i in range(40)],
+                                  "k string, v string")
+    assert [r.k for r in hot_keys(left, ["k"], 0.1).collect()] == ["hot"]
+    got = split_hot_join(left, right, ["k"], how, share=0.1, salts=8)
+    assert_same_frames(got.select("k", "n", "m", "v"), left.join(right, ["k"], how).select("k", "n", "m", "v"))
