@@ -12,7 +12,6 @@ of its key, so the result equals the plain join.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +21,12 @@ DEFAULT_SALTS = 32
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], share: float = DEFAULT_SHARE) -> DataFrame:
-    """Keys carrying at least ``share`` of ``df``'s rows: at most ``1 / share`` rows."""
-    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    per_key = df.where(complete).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    """Keys carrying at least ``share`` of ``df``'s rows: at most ``1 / share`` rows.
+
+    NULL keys are counted like any other (they never match in the join); grouping ``df`` unfiltered keeps the
+    plan below the count identical to the join's input, so Spark reuses that input instead of rescanning.
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = per_key.agg(F.sum("_rows").alias("_total"))
     return (
         per_key.crossJoin(F.broadcast(total))
