@@ -93,7 +93,9 @@ def start_alert_outbox(
 ) -> StreamingQuery:
     """Start the alert router query: notifications appended to the ``outbox`` table."""
     deliveries = read_deliveries(spark, source, "alert_batches", files_per_trigger)
-    return _start(alerts.route_alerts(deliveries), paths, "outbox", None, once)
+    # The router's notification count, reported per micro-batch in the query progress.
+    routed = alerts.route_alerts(deliveries).observe("outbox", F.count(F.lit(1)).alias("notifications"))
+    return _start(routed, paths, "outbox", None, once)
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:
