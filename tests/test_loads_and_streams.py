@@ -274,3 +274,22 @@ def test_export_tables_csv_round_trips(spark, odd_dir, out_dir):
     for name in schemas.WAREHOUSE_TABLES:
         back = read_table(spark, out_dir, name, fmt="csv", suffix="")
         assert_same_frames(back, tables.get(name))
+
+
+def test_refresh_writes_every_output(spark, sf_small, out_dir):
+    from conftest import assert_same_frames
+
+    tables = open_tables(spark, sf_small)
+    copy = os.path.join(out_dir, "dashboard_copy")
+    paths = refresh.refresh(tables, os.path.join(out_dir, "refresh"), dashboard_copy=copy)
+    summary = spark.read.schema(jobs.forecast_summary(spark, sf_small).schema).json(paths["summary"])
+    assert_same_frames(summary, jobs.forecast_summary(spark, sf_small))
+    ranked = jobs.account_risk(spark, sf_small)
+    assert_same_frames(store.read_csv(spark, paths["pipeline_risk"], ranked.schema), ranked)
+    regional = jobs.regional_forecast(spark, sf_small)
+    assert_same_frames(store.read_csv(spark, paths["regional_forecast"], regional.schema), regional)
+    snapshot = refresh.report_snapshot(tables)
+    first = spark.read.schema(snapshot.schema).json(paths["snapshot"]).collect()
+    second = spark.read.schema(snapshot.schema).json(copy).collect()
+    assert first == second and len(first) == 1
+    assert first[0].title and len(first[0].scenarios) == 3
