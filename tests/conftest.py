@@ -21,7 +21,11 @@ def _data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="quotacast-warehouse-"),
+    }
     if not os.environ.get("SPARK_CHECKPOINT_DIR"):
         conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="quotacast-tests-")
     else:
