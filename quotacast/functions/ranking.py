@@ -34,7 +34,8 @@ def with_position(
     read identical partitions. Needs a checkpoint folder (``spark.checkpoint.dir``).
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    n = partitions or (int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism)
     tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
