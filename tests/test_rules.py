@@ -431,3 +431,18 @@ def test_split_hot_join_equals_plain_join(spark, how):
     assert [r.k for r in hot_keys(left, ["k"], 0.1).collect()] == ["hot"]
     got = split_hot_join(left, right, ["k"], how, share=0.1, salts=8)
     assert_same_frames(got.select("k", "n", "m", "v"), left.join(right, ["k"], how).select("k", "n", "m", "v"))
+
+
+def test_late_signals_threshold_and_date_forms(spark):
+    # Invented records: ISO dates at 7 and 8 days before delivery, a slash date, an impossible date.
+    records = [
+        ("usage", "ACC-1", "2026-03-23", "1"),
+        ("usage", "ACC-2", "2026-03-22", "1"),
+        ("usage", "ACC-3", "2026/03/01", "1"),
+        ("usage", "ACC-4", "2025-02-30", "1"),
+        ("booking", "ACC-5", " 2026-01-30 ", "1"),
+    ]
+    batch = _signal_batch(spark, records)
+    late = {r.account_id: r.days_late for r in signals.late_signals(batch).collect()}
+    assert late == {"ACC-2": 8, "ACC-5": 59}
+    assert {r.account_id for r in signals.late_signals(batch, max_days=60).collect()} == set()
