@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotacast.llm.text import ASCII_SPACE, ascii_lower
+from quotacast.llm.text import ASCII_SPACE, ascii_lower, stored
 
 _LINE = ("hash_a", "hash_b")
 _DOCUMENT = ("doc_id", "text_hash")
@@ -34,12 +34,13 @@ def shared_line_bitmaps(documents: DataFrame, min_documents: int = 10, min_lengt
     shorter than ``min_length`` characters never count. A document is a doc_id with its text; repeated rows
     are one document. Keys are compared by 128 bits of hash.
     """
-    lines = (
+    hashed = (
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_lines(F.col("text"))))
         .withColumn("key", _line_key(F.col("col")))
         .where(F.length("key") >= min_length)
         .select(*_DOCUMENT, "pos", F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b"))
     )
+    lines = stored(hashed, "line-hashes")
     in_document = Window.partitionBy(*_LINE, *_DOCUMENT).orderBy("pos")
     occurrences = lines.repartitionByRange(*_LINE, *_DOCUMENT).withColumn("nth", F.row_number().over(in_document))
     shared = (

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotacast.llm import bpe, decontamination, exact_dedup, line_dedup, quality, simhash
+from quotacast.llm import bpe, decontamination, exact_dedup, line_dedup, quality, simhash, suffix_tree_lm
 from quotacast.llm.text import fold
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -52,6 +52,17 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document under the suffix tree and under plain word counts, both learned from
+    nine tenths of the documents."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    model = suffix_tree_lm.train(quality.outside_fold(documents, 10, 0))
+    return suffix_tree_lm.score_documents(documents, model).select(
+        "doc_id", (fold(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
 def token_round_trip(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Every document encoded to token ids and decoded again: digests of the ids (little-endian unsigned 32-bit
     integers) and of the decoded text. ``vocabulary`` is the path of a ``tokenizers`` JSON file, by default the

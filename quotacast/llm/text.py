@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +33,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_slices(batch: pa.RecordBatch, max_bytes: int = 4 << 20) -> Iterator[tuple[int, list[bytes]]]:
+    """The batch's texts as UTF-8 (missing ones empty) in runs of about ``max_bytes``, with each run's first row."""
+    start, run, size = 0, [], 0
+    for i, text in enumerate(batch.column("text").cast(pa.large_binary())):
+        run.append(text.as_py() or b"")
+        size += len(run[-1])
+        if size >= max_bytes:
+            yield start, run
+            start, run, size = i + 1, [], 0
+    if run:
+        yield start, run

@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from quotacast.llm import bpe, decontamination, exact_dedup, line_dedup, quality, reply_trees, simhash, url_filter
+from quotacast.llm import bpe, decontamination, exact_dedup, line_dedup, quality, reply_trees, simhash, suffix_tree_lm, url_filter
 
 SPACE = " \t\n\x0b\x0c\r"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -285,3 +285,44 @@ def test_best_branch_has_the_highest_mean_score(spark):
             expected |= {(tree, branch, n, d) for d, n in enumerate(path)}
     got = reply_trees.best_branches(df, branches=2).collect()
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+
+
+def test_plain_word_scores_match_the_formula(documents, rows, no_documents):
+    words = lambda text: [*(text or "").translate(LOWER).encode().split(), None]
+    train = [r for r in rows if r[0] is not None and r[0] % 3]
+    counts = Counter(w for r in train for w in words(r[1]))
+    n, v = sum(counts.values()), len(counts)
+    model = suffix_tree_lm.train(documents.where("doc_id % 3 <> 0"))
+    assert (model.train_tokens, model.distinct_tokens) == (n, v)
+    expected = Counter()
+    for doc_id, text, *_ in rows:
+        base = sum(np.log10((counts[w] + 0.1) / (n + 0.1 * (v + 1))) for w in words(text))
+        expected[doc_id, len(words(text)), sum(counts[w] > 0 for w in words(text)), round(float(base), 6)] += 1
+    got = suffix_tree_lm.score_documents(documents, model).collect()
+    assert Counter((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == expected
+    assert suffix_tree_lm.score_documents(no_documents, model).isEmpty()
+    nothing = suffix_tree_lm.train(no_documents)
+    assert len(suffix_tree_lm.score_documents(documents, nothing).collect()) == len(rows)
+
+
+def test_suffix_tree_predicts_held_out_text_and_sums_to_one(spark):
+    # Made-up language with memory: the next word follows from the last two, with some noise.
+    rng = random.Random(6)
+
+    def text():
+        a, b, out = 0, 1, []
+        for _ in range(60):
+            a, b = b, (3 * a + 5 * b + 1) % 11 if rng.random() < 0.9 else rng.randrange(11)
+            out.append(f"W{b}")
+        return " ".join(out)
+
+    df = spark.createDataFrame([(i, text()) for i in range(400)], "doc_id long, text string")
+    model = suffix_tree_lm.train(df.where("doc_id < 300"))
+    scores = suffix_tree_lm.score_documents(df.where("doc_id >= 300"), model).agg(F.avg("score"), F.avg("base_score")).first()
+    assert scores[0] > scores[1] * 0.45
+    tree = model.tree
+    assert max(map(len, tree.words)) == 2 and (tree.kept == np.arange(len(tree.words))).sum() > 50
+    every = np.arange(len(tree.hashes))
+    for state in set(tree.kept.tolist()):
+        logs, falls = tree.log_probabilities(np.full(len(every), state), every)
+        assert abs((10 ** (logs + np.where(falls, tree.word_log, 0))).sum() - 1) < 1e-3
