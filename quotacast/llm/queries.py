@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotacast.llm import bpe, decontamination, exact_dedup, line_dedup, quality, simhash, suffix_tree_lm
+from quotacast.llm import bpe, decontamination, exact_dedup, line_dedup, quality, simhash, suffix_dedup, suffix_tree_lm
 from quotacast.llm.text import fold
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -26,6 +26,12 @@ def shared_lines(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the passages of fifty bytes and more that a document with a smaller id holds."""
+    cut = suffix_dedup.drop_repeated_passages(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the item and the number of equal words."""
     return decontamination.contaminated_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

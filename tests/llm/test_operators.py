@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from quotacast.llm import bpe, decontamination, exact_dedup, line_dedup, quality, reply_trees, simhash, suffix_tree_lm, url_filter
+from quotacast.llm import bpe, decontamination, exact_dedup, line_dedup, quality, reply_trees, simhash, suffix_dedup, suffix_tree_lm, url_filter
 
 SPACE = " \t\n\x0b\x0c\r"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -326,3 +326,38 @@ def test_suffix_tree_predicts_held_out_text_and_sums_to_one(spark):
     for state in set(tree.kept.tolist()):
         logs, falls = tree.log_probabilities(np.full(len(every), state), every)
         assert abs((10 ** (logs + np.where(falls, tree.word_log, 0))).sum() - 1) < 1e-3
+
+
+def plain_cut(rows, size=50):
+    """For each row the removed bytes, removed runs and the rest, by looking at every string of every text."""
+    texts = [(r[0], (r[1] or "").encode()) for r in rows]
+    first = {}
+    late = lambda doc_id: (doc_id is None, doc_id or 0)
+    for doc_id, text in texts:
+        for i in range(len(text) - size + 1):
+            s = text[i : i + size]
+            first[s] = min(first.get(s, late(doc_id)), late(doc_id))
+    for doc_id, text in texts:
+        gone = np.zeros(len(text) + 1, bool)
+        for i in range(len(text) - size + 1):
+            if first[text[i : i + size]] < late(doc_id):
+                gone[i : i + size] = True
+        spans = int((gone[1:] & ~gone[:-1]).sum() + gone[0])
+        yield doc_id, len(text), int(gone.sum()), spans, bytes(np.frombuffer(text, np.uint8)[~gone[:-1]])
+
+
+@pytest.mark.parametrize("chunk_bytes, batch", [(6 << 20, 1 << 16), (9000, 50)])
+def test_repeated_passages_are_cut_exactly(spark, rows, no_documents, monkeypatch, chunk_bytes, batch):
+    monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(suffix_dedup, "_BATCH", batch)
+    rng = random.Random(12)
+    alphabet = ["\0", "a", "b", "é", " "]
+    source = ["".join(rng.choices(alphabet, k=400)) for _ in range(5)]
+    odd = [(r[0], r[1]) for r in rows]
+    for i in range(120):  # made-up texts pasted together from cuts of a few sources
+        cuts = [(rng.choice(source), rng.randint(0, 300), rng.randint(20, 120)) for _ in range(rng.randint(1, 5))]
+        odd.append((5000 + rng.randint(0, 90), "".join(s[a : a + n] for s, a, n in cuts)))
+    df = spark.createDataFrame(odd, "doc_id long, text string").repartition(3)
+    got = suffix_dedup.drop_repeated_passages(df).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == Counter(plain_cut(odd))
+    assert suffix_dedup.drop_repeated_passages(no_documents).isEmpty()
