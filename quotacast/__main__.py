@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("name", choices=_reports())
     report.add_argument("--root", required=True, help="folder holding <table>.parquet for each table")
     report.add_argument("--out", help="where to write the result; shown on screen when absent")
+    report.add_argument("--rows", type=int, default=50, help="how many rows to show on screen (default 50)")
     report.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     report.add_argument("--master", help="Spark master, e.g. local[8]; the cluster default when absent")
     batch = commands.add_parser("refresh", help="write the summary, regional and risk files and the snapshot")
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     result = getattr(jobs, args.name)(spark, args.root)
     if not args.out:
-        result.show(50, truncate=False)
+        result.show(args.rows, truncate=False)
     elif args.format == "csv":
         store.write_csv(result, args.out)
     else:

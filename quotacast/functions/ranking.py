@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotacast.session import checkpoint_root
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits and the row index in the lower 33.
 _ROW_BITS = 33
 
@@ -34,6 +36,7 @@ def with_position(
     read identical partitions. Needs a checkpoint folder (``spark.checkpoint.dir``).
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     setting = spark.conf.get("spark.sql.shuffle.partitions")
     n = partitions or (int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism)
     tagged = (

@@ -45,4 +45,4 @@ def whole_money(col: Column) -> Column:
 
 def one_decimal(col: Column) -> Column:
     """A score with exactly one decimal, no separators; ``nan`` for NULL."""
-    return F.coalesce(F.format_string("%.1f", col), F.lit("nan"))
+    return F.when(col.isNull(), F.lit("nan")).otherwise(F.format_string("%.1f", col))

@@ -14,7 +14,7 @@ import os
 from quotacast import params
 from quotacast import schemas
 from quotacast.operators import accounts, alerts, forecast, quality, risk, signals, slices, warehouse
-from quotacast.plans import loads, refresh
+from quotacast.plans import loads, refresh, views
 from quotacast.session import work_dir
 from quotacast.sources import store
 from quotacast.sources.tables import open_tables, table_path
@@ -108,6 +108,12 @@ def account_risk(spark: SparkSession, root: str) -> DataFrame:
     return risk.account_risk(t.accounts, t.pipeline, t.usage)
 
 
+def risk_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose recommended action changed since the previous snapshot."""
+    t = open_tables(spark, root)
+    return risk.risk_migration(t.accounts, t.pipeline, t.usage)
+
+
 def risk_queue(spark: SparkSession, root: str, limit: int | None = params.QUEUE_DEFAULT) -> DataFrame:
     """The first rows of the risk ranking, for a clamped caller limit."""
     t = open_tables(spark, root)
@@ -346,12 +352,29 @@ def load_usage_facts(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def seed_regions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Copy the regions extract to a stored table, then seed the standard regions into it in place."""
+    """Seed the standard regions into the stored regions table, which starts as a copy of the extract when
+    nothing is stored yet."""
     path = os.path.join(work_dir(spark, "seed_regions", out_dir), "regions")
-    store.write_table(open_tables(spark, root).regions, path)
+    store.write_table(open_tables(spark, root).regions, path, mode="ignore")
     return loads.seed_regions(spark, path)
 
 
+def export_source_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """CSV exports of the source tables, with a row count and the rows lost (none) for each."""
+    return loads.export_source_tables(open_tables(spark, root), work_dir(spark, "export_source_tables", out_dir))
+
+
+def warehouse_views(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The warehouse's views and KPI table made queryable by name, with their row counts and those of the two
+    sample questions asked through them."""
+    return views.warehouse_views(open_tables(spark, root), work_dir(spark, "warehouse_views", out_dir))
+
+
+def planning_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The batch refresh, read back: records and weighted pipeline of each written output."""
+    return refresh.planning_refresh(open_tables(spark, root), work_dir(spark, "planning_refresh", out_dir))
+
+
 def exec_kpis_refresh(
     spark: SparkSession, root: str, as_of: str | None = None, out_dir: str | None = None, table: str = "exec_kpis"
 ) -> DataFrame:

@@ -67,8 +67,9 @@ def account_risk_unranked(accounts: DataFrame, pipeline: DataFrame, usage: DataF
     joined = per_group.join(contracts, ["account_id", "region_code"], "left").join(
         usage_means, "account_id", "left"
     )
-    # The largest mean ticket count over the output, as a one-row side of a broadcast cross join.
-    largest = joined.agg(F.max("support_tickets").alias("_max_tickets"))
+    # The largest mean ticket count over the output, as a one-row side of a broadcast cross join. Every account
+    # of the snapshot is in the output, so the usage means of those accounts are enough.
+    largest = usage_means.join(lp.select("account_id"), "account_id", "left_semi").agg(F.max("support_tickets").alias("_max_tickets"))
     p = F.col("avg_commit_probability")
     h = F.col("high_risk_flags")
     t = F.col("support_tickets")
@@ -105,6 +106,22 @@ def account_risk_unranked(accounts: DataFrame, pipeline: DataFrame, usage: DataF
     )
 
 
+def risk_migration(accounts: DataFrame, pipeline: DataFrame, usage: DataFrame) -> DataFrame:
+    """Accounts and regions whose recommended action differs between the newest pipeline snapshot and the one
+    before it, with both scores. The earlier score uses only what was known then; without an earlier snapshot
+    there are no rows."""
+    newest = pipeline.agg(F.max("snapshot_date"))
+    previous = pipeline.where(F.col("snapshot_date") < newest.scalar()).agg(F.max("snapshot_date")).scalar()
+    key = ["account_id", "region_code"]
+    scored = lambda p, u: account_risk_unranked(accounts, p, u).select(*key, "risk_score", "recommended_action").distinct()
+    now = scored(pipeline, usage)
+    before = scored(pipeline.where(F.col("snapshot_date") <= previous), usage.where(F.col("usage_date") <= previous))
+    before = before.withColumnsRenamed({"risk_score": "previous_risk_score", "recommended_action": "previous_action"})
+    return now.join(before, key).where(F.col("previous_action") != F.col("recommended_action")).select(
+        *key, "previous_risk_score", "risk_score", "previous_action", "recommended_action"
+    )
+
+
 def account_risk(accounts: DataFrame, pipeline: DataFrame, usage: DataFrame) -> DataFrame:
     """Every (account, region) of the newest snapshot with risk score, action and 1-based rank.
 

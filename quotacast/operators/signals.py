@@ -23,9 +23,9 @@ REJECT_REASONS = ("bad_value", "bad_type", "missing_account", "missing_date")
 def _parse_number(text: Column) -> Column:
     """Double of number text already validated by ``is_number``.
 
-    Spark's cast reads NaN and the infinities in any case and with a sign, except a negative NaN.
+    Spark's cast reads NaN and the infinities in any case and with a sign, except a NaN with a sign.
     """
-    return F.when(F.lower(text) == "-nan", F.lit(float("nan"))).otherwise(text.try_cast("double"))
+    return F.when(F.lower(text).isin("-nan", "+nan"), F.lit(float("nan"))).otherwise(text.try_cast("double"))
 
 
 def record_checks(record: Column) -> dict[str, Column]:
@@ -136,7 +136,7 @@ def signal_rejects(batches: DataFrame) -> DataFrame:
 
 
 def _accepted_in_list(records: Column) -> Column:
-    return F.size(F.filter(records, lambda r: record_checks(r)["kept"]))
+    return F.array_size(F.filter(records, lambda r: record_checks(r)["kept"]))
 
 
 def signal_batch_acceptance(batches: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def signal_batch_acceptance(batches: DataFrame) -> DataFrame:
     """
     per_delivery = batches.select(
         "batch_id",
-        F.coalesce(F.size("records"), F.lit(0)).alias("_records"),
+        F.coalesce(F.array_size("records"), F.lit(0)).alias("_records"),
         F.coalesce(_accepted_in_list(F.col("records")), F.lit(0)).alias("_accepted"),
     )
     grouped = per_delivery.groupBy("batch_id").agg(
@@ -191,7 +191,7 @@ def signal_redeliveries(batches: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("received_at").alias("received_at"),
-            F.max(F.coalesce(F.size("records"), F.lit(0))).cast("int").alias("records"),
+            F.max(F.coalesce(F.array_size("records"), F.lit(0))).cast("int").alias("records"),
         )
         .where(F.col("deliveries") >= 2)
     )

@@ -78,6 +78,9 @@ def account_opportunity_history(pipeline: DataFrame, slippage: str = "text") ->
     ``slippage='text'`` keeps the greatest rating text in code-point order (``high`` < ``low`` < ``medium``),
     so an account is ``high`` only when every row says exactly ``high``. ``slippage='severity'`` keeps the
     most severe exact rating seen instead.
+
+    Rows are summed per rating first, which Spark does by hashing; the greatest text is then sought among a few
+    rows per account instead of by sorting all snapshots.
     """
     if slippage == "text":
         rating = F.max("slippage_risk")
@@ -91,10 +94,18 @@ def account_opportunity_history(pipeline: DataFrame, slippage: str = "text") ->
             rating = F.when(best == value, F.lit(text)).otherwise(rating)
     else:
         raise ValueError("slippage must be 'text' or 'severity'")
-    return pipeline.groupBy("region_code", "account_id").agg(
+    per_rating = pipeline.groupBy("region_code", "account_id", "slippage_risk").agg(
         F.max("snapshot_date").alias("latest_snapshot_date"),
         F.sum("weighted_pipeline_usd").alias("weighted_pipeline_usd"),
-        mean(F.col("commit_probability")).alias("avg_commit_probability"),
+        F.sum("commit_probability").alias("probability_sum"),
+        F.count("commit_probability").alias("probability_rows"),
+    )
+    money_type = per_rating.schema["weighted_pipeline_usd"].dataType
+    probability = F.sum("probability_sum").cast("double") / F.sum("probability_rows").cast("double")
+    return per_rating.groupBy("region_code", "account_id").agg(
+        F.max("latest_snapshot_date").alias("latest_snapshot_date"),
+        F.sum("weighted_pipeline_usd").cast(money_type).alias("weighted_pipeline_usd"),
+        F.when(F.sum("probability_rows") > 0, probability).alias("avg_commit_probability"),
         rating.alias("slippage_risk"),
     )
 

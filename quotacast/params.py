@@ -56,7 +56,7 @@ SCENARIOS = (
 )
 
 # Dashboard snapshot: title and how many ranked rows each section keeps.
-SNAPSHOT_TITLE = "Revenue Forecast Control Tower"
+SNAPSHOT_TITLE = "Quarter forecast dashboard"
 SNAPSHOT_REGIONS = 8
 SNAPSHOT_ACCOUNTS = 12
 

@@ -1,21 +1,24 @@
 """The dashboard refresh: all reports of one run as a nested snapshot row, its files, and reading them back.
 
 The snapshot keeps the top 8 regions and the top 12 accounts in rank order, the alerts and the scenarios.
-Each list is built from a bounded top-k, so the single snapshot row never grows with the data. The shared
-inputs (summary, ranked risk) are computed once per plan and reused by every section.
+Each list is built from a bounded top-k, so the single snapshot row never grows with the data. The summary row,
+the top regions and the top accounts are computed once and kept; every section is built from them.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from quotacast import params
+from quotacast import params, schemas
 from quotacast.functions.ranking import top
 from quotacast.operators import forecast, risk
+from quotacast.session import checkpoint_root
 from quotacast.sources import store
 from quotacast.sources.tables import Tables
 
@@ -45,14 +48,15 @@ def _position_first(df: DataFrame) -> DataFrame:
 
 def report_snapshot(tables: Tables, title: str = params.SNAPSHOT_TITLE) -> DataFrame:
     """One row: title, summary struct, and the regions, pipeline_risk, alerts and scenarios lists."""
-    summary = forecast.forecast_summary(tables.accounts, tables.bookings, tables.pipeline, tables.usage)
+    checkpoint_root(tables.spark)
+    summary = forecast.forecast_summary(tables.accounts, tables.bookings, tables.pipeline, tables.usage).checkpoint()
     regions = top(
         forecast.regional_forecast(tables.bookings, tables.pipeline).drop("position"),
         [F.desc("forecast_gap_usd"), F.desc("weighted_pipeline_usd"), F.asc("region_code")],
         params.SNAPSHOT_REGIONS,
     )
     unranked = risk.account_risk_unranked(tables.accounts, tables.pipeline, tables.usage)
-    accounts = top(unranked, risk.risk_order(), max(params.SNAPSHOT_ACCOUNTS, params.ACCOUNT_ALERTS))
+    accounts = top(unranked, risk.risk_order(), max(params.SNAPSHOT_ACCOUNTS, params.ACCOUNT_ALERTS)).checkpoint()
     # The alerts' top accounts are the first rows of the same ranking, so the risk is scored once.
     alerts = risk.alerts_from_ranked(summary, accounts)
     accounts = accounts.where(F.col("position") <= params.SNAPSHOT_ACCOUNTS)
@@ -133,18 +137,44 @@ def refresh(
     store.write_csv(risk.account_risk(tables.accounts, tables.pipeline, tables.usage).orderBy("position"), paths["pipeline_risk"])
     write_snapshot(report_snapshot(tables, title), paths["snapshot"])
     if dashboard_copy:
-        saved = tables.spark.read.schema(report_snapshot(tables, title).schema).json(paths["snapshot"])
+        saved = tables.spark.read.schema(schemas.SNAPSHOT).json(paths["snapshot"])
         write_snapshot(saved, dashboard_copy)
         paths["dashboard_copy"] = dashboard_copy
     return paths
 
 
 def snapshot_section(tables: Tables, base: str, section: str = "pipeline_risk") -> DataFrame:
-    """Save the dashboard snapshot under ``base``, then serve one section from the saved file only."""
-    snapshot = report_snapshot(tables)
+    """Serve one section of the dashboard snapshot saved under ``base``. A snapshot is built only when none is
+    saved there; the source tables are not read otherwise."""
     path = os.path.join(base, "dashboard_snapshot")
-    write_snapshot(snapshot, path)
-    return read_section(tables.spark, path, snapshot.schema, section)
+    try:
+        return read_section(tables.spark, path, schemas.SNAPSHOT, section)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    write_snapshot(report_snapshot(tables), path)
+    return read_section(tables.spark, path, schemas.SNAPSHOT, section)
+
+
+def planning_refresh(tables: Tables, base: str) -> DataFrame:
+    """Run the refresh under ``base``, in place of its previous outputs, and read each output back: its name,
+    its records and the sum of their weighted pipeline."""
+    paths = refresh(tables, base)
+    spark = tables.spark
+    regional = forecast.regional_forecast(tables.bookings, tables.pipeline).schema
+    ranked = [*risk.account_risk_unranked(tables.accounts, tables.pipeline, tables.usage).schema, StructField("position", IntegerType())]
+    outputs = {
+        "forecast_summary": spark.read.schema(schemas.SNAPSHOT["summary"].dataType).json(paths["summary"]),
+        "regional_forecast": store.read_csv(spark, paths["regional_forecast"], regional),
+        "pipeline_risk": store.read_csv(spark, paths["pipeline_risk"], StructType(ranked)),
+        "dashboard_snapshot": spark.read.schema(schemas.SNAPSHOT).json(paths["snapshot"]).select("summary.*"),
+    }
+    totals = [
+        written.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("weighted_pipeline_usd"), F.lit(0.0)).alias("weighted_pipeline_usd"))
+        .select(F.lit(name).alias("output_name"), "rows", "weighted_pipeline_usd")
+        for name, written in outputs.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)
 
 
 def risk_csv_readback(tables: Tables, base: str) -> DataFrame:

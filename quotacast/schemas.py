@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -115,3 +117,44 @@ TABLES: dict[str, tuple[StructType, str | None, tuple[str, ...]]] = {
 
 WAREHOUSE_TABLES = ("regions", "accounts", "bookings", "pipeline_snapshots", "product_usage")
 FACT_TABLES = ("bookings", "pipeline_snapshots", "product_usage")
+
+
+def _named(kind: DataType, *names: str) -> list[tuple[str, DataType]]:
+    return [(name, kind) for name in names]
+
+
+# The saved dashboard snapshot: one record with the summary and four lists in rank order. Dates are ISO text.
+SNAPSHOT = _schema(
+    ("title", StringType()),
+    ("summary", _schema(
+        ("accounts_in_scope", LongType()),
+        *_named(DoubleType(), "current_quarter_bookings_usd", "quarterly_target_usd", "attainment_pct",
+                "weighted_pipeline_usd", "projected_renewal_risk_usd", "forecast_gap_usd"),
+    )),
+    ("regions", ArrayType(_schema(
+        ("position", IntegerType()),
+        ("region_code", StringType()),
+        *_named(DoubleType(), "bookings_usd", "target_usd", "weighted_pipeline_usd", "attainment_pct",
+                "projected_attainment_pct", "forecast_gap_usd"),
+    ))),
+    ("pipeline_risk", ArrayType(_schema(
+        ("position", IntegerType()),
+        *_named(StringType(), "account_id", "region_code", "account_name", "segment", "product_family"),
+        ("contract_value_usd", DoubleType()),
+        ("renewal_date", StringType()),
+        *_named(DoubleType(), "weighted_pipeline_usd", "avg_commit_probability"),
+        ("high_risk_flags", LongType()),
+        *_named(DoubleType(), "active_users", "support_tickets", "satisfaction_score", "risk_score"),
+        ("recommended_action", StringType()),
+    ))),
+    ("alerts", ArrayType(_schema(
+        ("position", IntegerType()),
+        *_named(StringType(), "severity", "account_id", "region_code", "message", "recommended_action"),
+    ))),
+    ("scenarios", ArrayType(_schema(
+        ("position", IntegerType()),
+        ("scenario_name", StringType()),
+        *_named(DoubleType(), "revenue_uplift_usd", "attainment_pct"),
+        ("notes", ArrayType(StringType())),
+    ))),
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,12 +29,26 @@ def build_session(master: str | None = None, app_name: str = "quotacast", **conf
         builder = builder.master(master)
     for key, value in {**SESSION_CONF, **conf}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if runs_on_one_machine(spark):
+        checkpoint_root(spark)
+    return spark
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session's executors share this process and its local folders."""
+    return spark.sparkContext.master == "local" or spark.sparkContext.master.startswith("local[")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs store tables and checkpoints below it."""
+    """The shared folder named by ``spark.checkpoint.dir``; jobs store tables and checkpoints below it.
+
+    A session on one machine that names none gets a temporary folder; on a cluster that is an error.
+    """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
+    if not root and runs_on_one_machine(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotacast-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach, or pass out_dir"

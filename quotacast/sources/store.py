@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 # Options for a CSV round trip: quotes as RFC 4180 does, line breaks inside quoted text, NULL written as \N
 # so that it stays apart from empty text (written as ""), and blanks at either end of a value kept (the
-# writer would otherwise trim them). ``NA`` has no special meaning.
+# writer would otherwise trim them). ``NA`` has no special meaning, and a text that begins with a backslash gets
+# one more, so the text \\N is not taken for NULL.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -100,11 +101,21 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, base: str) ->
     return spark.table(table)
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to texts that begin with a backslash."""
+    texts = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    cells = [F.col(f"`{c}`") for c in df.columns]
+    return df.select(
+        *[F.when(x.startswith("\\"), change(x)).otherwise(x).alias(c) if c in texts else x for c, x in zip(df.columns, cells)]
+    )
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header; NULL is written as ``\\N`` and empty text as ``""``."""
+    df = _texts(df, lambda x: F.concat(F.lit("\\"), x))
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV written by ``write_csv`` with an explicit schema; ``NA`` stays text."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return _texts(spark.read.schema(schema).options(**CSV_OPTIONS).csv(path), lambda x: F.substring(x, 2, F.length(x)))

@@ -31,6 +31,9 @@ from quotacast import schemas
 from quotacast.functions.dates import utc_date
 from quotacast.operators import alerts, signals
 
+# Delivery files one micro-batch takes; a backlog is worked off in as many batches as it needs.
+FILES_PER_TRIGGER = 1000
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -52,7 +55,7 @@ def as_stream_source(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_deliveries(spark: SparkSession, source: str, feed: str, files_per_trigger: int | None = None) -> DataFrame:
+def read_deliveries(spark: SparkSession, source: str, feed: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream of delivery rows from the Parquet files at ``source`` with the declared schema of ``feed``."""
     reader = spark.readStream.schema(schemas.TABLES[feed][0])
     if files_per_trigger:
@@ -71,7 +74,7 @@ def _start(df: DataFrame, paths: StreamPaths, name: str, partition_by: str | Non
 
 
 def start_signal_ingest(
-    spark: SparkSession, source: str, paths: StreamPaths, once: bool = True, files_per_trigger: int | None = None
+    spark: SparkSession, source: str, paths: StreamPaths, once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> list[StreamingQuery]:
     """Start the two ingest queries: accepted rows into ``staging`` by target table, rejects into ``rejects``.
 
@@ -89,7 +92,7 @@ def start_signal_ingest(
 
 
 def start_alert_outbox(
-    spark: SparkSession, source: str, paths: StreamPaths, once: bool = True, files_per_trigger: int | None = None
+    spark: SparkSession, source: str, paths: StreamPaths, once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamingQuery:
     """Start the alert router query: notifications appended to the ``outbox`` table."""
     deliveries = read_deliveries(spark, source, "alert_batches", files_per_trigger)
@@ -131,11 +134,14 @@ def alert_outbox_stream(spark: SparkSession, source: str, base: str) -> DataFram
 # Signal roll-ups maintained by the stream ------------------------------------------------------------------
 #
 # Each micro-batch of accepted signals is reduced to small partial aggregates, written under a folder named
-# by the batch id and a fresh attempt id. If a batch is replayed after a failure, its attempts hold the same
-# rows (a replay reads the same offsets), so readers keep one attempt per batch id. The reports then combine
+# by the batch id and a fresh attempt id. An attempt counts once it is listed in the table of finished attempts,
+# which happens after all its partials are written; what a crashed attempt left behind is never read. If a batch
+# is replayed, its attempts hold the same rows (a replay reads the same offsets), so readers keep one finished
+# attempt per batch id. The reports then combine
 # the partials: counts and sums add up, distinct accounts come from the per-account partials, and the newest
 # signal is the greatest of the per-batch newest signals.
 
+_FINISHED = StructType([StructField("batch", LongType()), StructField("attempt", StringType())])
 _ORDER = ("received_at", "batch_id", "record_index")
 
 
@@ -154,7 +160,7 @@ def _latest_partials(accepted: DataFrame) -> DataFrame:
 
 
 def start_signal_rollups(
-    spark: SparkSession, source: str, paths: StreamPaths, once: bool = True, files_per_trigger: int | None = None
+    spark: SparkSession, source: str, paths: StreamPaths, once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamingQuery:
     """Start the stream that keeps the daily-volume and newest-signal partials under ``paths``."""
     accepted = signals.accepted_signals(read_deliveries(spark, source, "signal_batches", files_per_trigger))
@@ -170,6 +176,8 @@ def start_signal_rollups(
             ):
                 folder = os.path.join(paths.table(name), f"batch={batch_id}", f"attempt={attempt}")
                 partial.write.mode("errorifexists").parquet(folder)
+            done = batch.sparkSession.createDataFrame([(batch_id, attempt)], _FINISHED)
+            done.coalesce(1).write.mode("append").parquet(paths.table("finished_attempts"))
         finally:
             batch.unpersist()
 
@@ -180,10 +188,11 @@ def start_signal_rollups(
     return writer.queryName(f"rollups_{abs(hash(paths.base)) % 10**8}").start()
 
 
-def _one_attempt_per_batch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def _one_attempt_per_batch(spark: SparkSession, paths: StreamPaths, name: str, schema: StructType) -> DataFrame:
     full = StructType(list(schema.fields) + [StructField("batch", LongType()), StructField("attempt", StringType())])
-    parts = spark.read.schema(full).parquet(folder)
-    chosen = parts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    parts = spark.read.schema(full).parquet(paths.table(name))
+    finished = spark.read.schema(_FINISHED).parquet(paths.table("finished_attempts"))
+    chosen = finished.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return parts.join(chosen, ["batch", "attempt"])
 
 
@@ -198,7 +207,7 @@ def signal_volume_from_partials(spark: SparkSession, paths: StreamPaths) -> Data
             StructField("finite_value", DoubleType()),
         ]
     )
-    parts = _one_attempt_per_batch(spark, paths.table("volume_partials"), schema)
+    parts = _one_attempt_per_batch(spark, paths, "volume_partials", schema)
     return parts.groupBy("target_table", "received_date").agg(
         F.sum("records").alias("accepted_records"),
         F.count_distinct("account_id").alias("accounts"),
@@ -220,7 +229,7 @@ def latest_signal_from_partials(spark: SparkSession, paths: StreamPaths) -> Data
     schema = StructType(
         [StructField("target_table", StringType()), StructField("account_id", StringType()), StructField("latest", latest)]
     )
-    parts = _one_attempt_per_batch(spark, paths.table("latest_partials"), schema)
+    parts = _one_attempt_per_batch(spark, paths, "latest_partials", schema)
     order = F.struct(*[F.col(f"latest.{c}") for c in _ORDER])
     best = parts.groupBy("target_table", "account_id").agg(F.max_by("latest", order).alias("latest"))
     return best.select("target_table", "account_id", "latest.event_date", "latest.value", "latest.received_at",

@@ -255,9 +255,9 @@ def test_views_answer_the_sample_questions(spark, sf_mid, out_dir):
 
     tables = open_tables(spark, sf_mid)
     views.register_views(tables)
-    by_view = spark.sql(views.QUARTERLY_PERFORMANCE_QUERY)
+    by_view = views.newest_quarters_first(spark)
     assert_same_frames(by_view, jobs.quarterly_performance(spark, sf_mid).drop("position"))
-    top = spark.sql(views.HIGH_SLIPPAGE_QUERY).collect()
+    top = views.riskiest_accounts(spark).collect()
     expected = jobs.high_slippage_accounts(spark, sf_mid).orderBy("position").collect()
     assert [r.account_id for r in top] == [r.account_id for r in expected]
     assert_same_frames(spark.table("vw_pipeline_risk"), jobs.account_opportunity_history(spark, sf_mid))
@@ -293,3 +293,64 @@ def test_refresh_writes_every_output(spark, sf_small, out_dir):
     second = spark.read.schema(snapshot.schema).json(copy).collect()
     assert first == second and len(first) == 1
     assert first[0].title and len(first[0].scenarios) == 3
+
+
+def test_saved_section_is_served_without_the_source_tables(spark, sf_small, out_dir):
+    tables = open_tables(spark, sf_small)
+    assert refresh.report_snapshot(tables).schema.simpleString() == schemas.SNAPSHOT.simpleString()
+    first = refresh.snapshot_section(tables, out_dir, "regions").collect()
+    gone = open_tables(spark, os.path.join(out_dir, "no-tables-here"))
+    assert refresh.snapshot_section(gone, out_dir, "regions").collect() == first
+
+
+def test_half_written_attempt_is_not_read(spark, sf_small, tmp_path):
+    source = os.path.join(sf_small, "signal_batches.parquet")
+    paths = feeds.StreamPaths(str(tmp_path))
+    # What a crashed attempt leaves: one row of the first batch under a name that sorts first.
+    row = signals.accepted_signals(spark.read.parquet(source)).limit(1)
+    feeds._volume_partials(row).write.parquet(os.path.join(paths.table("volume_partials"), "batch=0", "attempt=0"))
+    feeds.run_to_end([feeds.start_signal_rollups(spark, source, paths)])
+    assert_same_frames(feeds.signal_volume_from_partials(spark, paths), signals.signal_volume_by_day(spark.read.parquet(source)))
+
+
+def test_second_runs_keep_stored_rows(spark, odd_dir, out_dir):
+    jobs.seed_regions(spark, odd_dir, out_dir=out_dir)
+    own = spark.createDataFrame([(900, "ZZ", "Own region", "EMEA")], schemas.REGIONS)
+    own.write.mode("append").parquet(os.path.join(out_dir, "regions"))
+    assert jobs.seed_regions(spark, odd_dir, out_dir=out_dir).where("region_code = 'ZZ'").count() == 1
+    rejects = os.path.join(out_dir, "rejected", "bookings")
+    jobs.load_booking_facts(spark, odd_dir, out_dir=out_dir)
+    before = spark.read.parquet(rejects).count()
+    jobs.load_booking_facts(spark, odd_dir, out_dir=out_dir)
+    assert spark.read.parquet(rejects).count() == before > 0
+
+
+def test_exports_refresh_and_views_report_what_they_hold(spark, odd_dir, out_dir):
+    # Made-up texts that a CSV reader could take for something else.
+    odd = spark.createDataFrame([("\\N", "NA"), ("\\\\N", ""), (None, " x\n\"y\\"), ("\\", "a,b")], "a string, b string")
+    store.write_csv(odd, os.path.join(out_dir, "odd"))
+    assert sorted(map(str, store.read_csv(spark, os.path.join(out_dir, "odd"), odd.schema).collect())) == sorted(map(str, odd.collect()))
+    exported = jobs.export_source_tables(spark, odd_dir, out_dir=out_dir).collect()
+    assert len(exported) == 4 and all(r.unmatched_rows == 0 and r.rows > 0 for r in exported)
+    for _ in range(2):
+        written = {r.output_name: r.rows for r in jobs.planning_refresh(spark, odd_dir, out_dir=out_dir).collect()}
+        assert written == {
+            "forecast_summary": 1, "regional_forecast": jobs.regional_forecast(spark, odd_dir).count(),
+            "pipeline_risk": jobs.account_risk(spark, odd_dir).count(), "dashboard_snapshot": 1,
+        }
+    named = {r.name: r.rows for r in jobs.warehouse_views(spark, odd_dir, out_dir=out_dir).collect()}
+    assert named["mv_exec_kpis"] == 1 and named["high_slippage_accounts"] <= 25 and named["quarterly_performance"] == named["vw_regional_forecast"]
+
+
+def test_signed_nan_and_missing_scores(spark):
+    from quotacast.functions.text import one_decimal
+
+    got = spark.createDataFrame([("+nan",), ("-NaN",), ("nan",)], "v string").select(signals._parse_number(F.col("v")).alias("v")).collect()
+    assert all(r.v != r.v for r in got)
+    assert spark.range(1).select(one_decimal(F.lit(None).cast("double"))).first()[0] == "nan"
+
+
+def test_changed_actions_between_snapshots(spark, sf_mid):
+    got = jobs.risk_migration(spark, sf_mid).collect()
+    now = {(r.account_id, r.region_code): r for r in jobs.account_risk(spark, sf_mid).collect()}
+    assert got and all(r.previous_action != r.recommended_action == now[r.account_id, r.region_code].recommended_action for r in got)
