@@ -18,6 +18,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from quotacast.llm.text import text_slices
+
 # Distinct words a task remembers before it starts afresh.
 CACHE_WORDS = 500_000
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -48,6 +50,15 @@ class WordBpe:
         order = np.argsort(keys, kind="stable")
         self._keys, self._ranks = keys[order], order
         self._merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
+        self._forget()
+
+    def _pair_ranks(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the pair that begins at each given place; the number of merges where none can be made."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        keys = (ids[at] << 32) | ids[after]
+        found = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        merges = (self._keys[found] == keys) & (word[at] == word[after]) & (after > at)
+        return np.where(merges, self._ranks[found], len(self._ranks))
 
     def _merge_all(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one flat array, and the number of ids of each word."""
@@ -57,29 +68,30 @@ class WordBpe:
         ends = np.cumsum(lengths) - 1
         ids[ends] = self._final[flat[ends]]
         done_ids, done_word = [], []
+        rank = self._pair_ranks(ids, word, np.arange(len(ids)))
         none = len(self._ranks)
         while len(ids):
-            rank = np.full(len(ids), none)
-            keys = (ids[:-1] << 32) | ids[1:]
-            at = np.minimum(np.searchsorted(self._keys, keys), none - 1)
-            found = (self._keys[at] == keys) & (word[:-1] == word[1:])
-            rank[:-1][found] = self._ranks[at[found]]
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.r_[starts, len(ids)]))
             finished = lowest == none
             if finished.any():
                 done_ids.append(ids[finished])
                 done_word.append(word[finished])
-            merge = (rank == lowest) & ~finished
+            at = np.flatnonzero((rank == lowest) & ~finished)
             # In a run of overlapping pairs (aaaa) only every second one merges, counted from the left.
-            at = np.flatnonzero(merge)
             if len(at) > 1:
-                first = np.r_[True, np.diff(at) > 1]
-                run = np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
-                merge[at[(np.arange(len(at)) - run) % 2 == 1]] = False
-            ids[merge] = self._merged[rank[merge]]
-            gone = np.r_[False, merge[:-1]] | finished
-            ids, word = ids[~gone], word[~gone]
+                nth = np.arange(len(at))
+                run = np.maximum.accumulate(np.where(np.r_[True, np.diff(at) > 1], nth, 0))
+                at = at[(nth - run) % 2 == 0]
+            ids[at] = self._merged[rank[at]]
+            # Only pairs that begin or end with a merged symbol get a new rank.
+            stale, stays = np.zeros(len(ids), bool), ~finished
+            stale[at] = stale[np.maximum(at - 1, 0)] = True
+            stays[at + 1] = False
+            # The symbol before a merged one may itself be swallowed; the one it went into is then stale already.
+            ids, word, rank, stale = ids[stays], word[stays], rank[stays], stale[stays]
+            changed = np.flatnonzero(stale)
+            rank[changed] = self._pair_ranks(ids, word, changed)
         if not done_ids:
             return np.empty(0, np.int64), lengths
         flat_ids, flat_word = np.concatenate(done_ids), np.concatenate(done_word)
@@ -97,32 +109,45 @@ class WordBpe:
                 out += [w.encode() for w in _WORDS.findall(lower)]
         return out
 
-    def encode_chunks(self, chunks: list[str]) -> list[np.ndarray]:
-        """Ids of each text."""
+    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts without white space in one flat array, and the number of ids of each."""
         pieces = [self._pieces(c) for c in chunks]
-        ids, sizes = self._merge_all([p for ps in pieces for p in ps if isinstance(p, bytes)])
-        words = iter(np.split(ids, np.cumsum(sizes)[:-1]) if len(sizes) else [])
-        empty = np.empty(0, np.int64)
-        return [
-            np.concatenate([empty, *([p] if isinstance(p, int) else next(words) for p in ps)]).astype(np.uint32)
-            for ps in pieces
-        ]
-
-    def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
-        """Ids of each UTF-8 text; distinct words are encoded once."""
-        known: dict[bytes, np.ndarray] = {}
-        for text in texts:
-            words = text.split()
-            if new := [w for w in dict.fromkeys(words) if w not in known]:
-                if len(known) > CACHE_WORDS:
-                    known, new = {}, list(dict.fromkeys(words))
-                known.update(zip(new, self.encode_chunks([w.decode() for w in new])))
-            yield np.concatenate([known[w] for w in words]) if words else np.empty(0, np.uint32)
+        flat = [p for ps in pieces for p in ps]
+        special = np.array([isinstance(p, int) for p in flat], bool)
+        merged, counts = self._merge_all([p for p in flat if isinstance(p, bytes)])
+        sizes = np.ones(len(flat), np.int64)
+        sizes[~special] = counts
+        ids, single = np.empty(sizes.sum(), np.int32), np.repeat(special, sizes)
+        ids[~single], ids[single] = merged, [p for p in flat if isinstance(p, int)]
+        chunk = np.repeat(np.arange(len(chunks)), [len(ps) for ps in pieces])
+        return ids, np.bincount(chunk, sizes, len(chunks)).astype(np.int64)
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all UTF-8 texts in one flat array, and the number of ids of each. Distinct words are encoded
+        once and remembered for later calls."""
+        words = [text.split() for text in texts]
+        flat = [w for ws in words for w in ws]
+        distinct = dict.fromkeys(flat)
+        if len(self._known) > CACHE_WORDS:
+            self._forget()
+        if new := [w for w in distinct if w not in self._known]:
+            ids, sizes = self.encode_chunks([w.decode() for w in new])
+            self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
+            self._starts = np.r_[self._starts, len(self._ids) + np.cumsum(sizes) - sizes]
+            self._sizes, self._ids = np.r_[self._sizes, sizes], np.r_[self._ids, ids]
+        word = np.fromiter(map(self._known.__getitem__, flat), np.int64, len(flat))
+        sizes = self._sizes[word]
+        ends = np.cumsum(sizes)
+        ids = self._ids[np.arange(sizes.sum()) + np.repeat(self._starts[word] - ends + sizes, sizes)]
+        return ids, np.diff(np.r_[0, ends][np.cumsum([0, *map(len, words)])])
+
+    def _forget(self) -> None:
+        self._known: dict[bytes, int] = {}
+        self._starts, self._sizes, self._ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' texts joined by blanks, ids outside the vocabulary left out."""
-        tokens = self.tokens
-        return " ".join([tokens[i] for i in ids.tolist() if i in tokens])
+        return " ".join(filter(None, map(self.tokens.get, ids.tolist())))
 
 
 def read_vocabulary(path: str) -> str:
@@ -139,15 +164,10 @@ def _vocabulary(spec: str) -> WordBpe:
 def _encode(batches: Iterable[pa.RecordBatch], spec: str) -> Iterator[pa.RecordBatch]:
     bpe = _vocabulary(spec.value)
     for batch in batches:
-        for start in range(0, len(batch), 256):
-            part = batch.slice(start, 256)
-            texts = (t.as_py() or b"" for t in part.column("text").cast(pa.large_binary()))
-            ids = list(bpe.encode(texts))
-            flat = pa.array(np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32))
-            offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.ListArray.from_arrays(offsets, flat)], ["doc_id", "ids"]
-            )
+        for start, texts in text_slices(batch):
+            ids, sizes = bpe.encode(texts)
+            rows = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(texts)), rows], ["doc_id", "ids"])
 
 
 def encode_documents(documents: DataFrame, spec: str) -> DataFrame:

@@ -96,7 +96,8 @@ def test_tokens_equal_the_tokenizers_library(documents, rows, no_documents):
     parts = ["<|endoftext|>", "<|startoftext|>", "<|", "aaaa", "aaaaa", "ΑΣ", "İ", "e\u0301", "\u00a0", "\u2003", "\x85", "\x1c", "it's", "WE'LL", "123", "٣", "!!!", "ﬁ", "한국", "\u1100\u1161", "🙂", " ", "\n", "ß", "don’t", "\u200b", "Ǆ"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3000)]
     own = bpe.WordBpe(spec)
-    for text, ids in zip(texts, own.encode(t.encode() for t in texts)):
+    flat, sizes = own.encode([t.encode() for t in texts])
+    for text, ids in zip(texts, np.split(flat, np.cumsum(sizes)[:-1])):
         want = library.encode(text, add_special_tokens=False).ids
         assert ids.tolist() == want, repr(text)
         assert own.decode(ids) == library.decode(want, skip_special_tokens=False)
