@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotacast.llm.text import stored
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 
@@ -76,7 +78,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     best = Window.partitionBy("tree_id").orderBy((F.col("total") / F.col("steps")).desc(), "message_id")
     path = leaves.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches).select(
         "tree_id", "branch", "message_id", (F.col("steps") - 1).alias("depth")
-    )
+    ).checkpoint()
     for k in range(len(jumps) - 1, -1, -1):
         above = (
             path.alias("a")
@@ -86,7 +88,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
             )
             .select("a.tree_id", "a.branch", F.col("b.up").alias("message_id"), (F.col("a.depth") - 2**k).alias("depth"))
         )
-        path = path.unionByName(above)
+        path = path.unionByName(above).checkpoint()
     return path
 
 
@@ -116,6 +118,7 @@ def format_branches(messages: DataFrame, branches: int = 1, learn_from: str = "a
     ``loss_mask`` lists start (from 1) and length, in characters of ``formatted``, of each text by
     ``learn_from``; control strings and other roles lie outside. Missing roles and texts count as empty.
     """
+    messages = stored(messages.select("tree_id", "message_id", "parent_id", "score", "role", "text"), "reply-trees")
     chosen = best_branches(messages, branches).alias("a").join(
         messages.alias("b"), _same("a", "b") & (F.col("a.message_id") == F.col("b.message_id"))
     )
