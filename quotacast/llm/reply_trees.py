@@ -48,27 +48,27 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     ids = messages.select("tree_id", "message_id", "parent_id", "score")
     known = ids.select("tree_id", F.col("message_id").alias("parent_id"))
     up = F.when(F.col("b.parent_id").isNotNull(), F.col("a.parent_id"))
-    level = (
+    level = stored(
         ids.alias("a")
         .join(known.alias("b"), _same("a", "b") & (F.col("a.parent_id") == F.col("b.parent_id")), "left")
         .select(
             "a.tree_id", "a.message_id", up.alias("up"), F.coalesce("a.score", F.lit(0.0)).alias("total"),
             F.lit(1).cast("long").alias("steps"),
-        )
-        .checkpoint()
+        ),
+        "reply-jumps",
     )
     jumps = [level]
     largest = ids.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
     while 2 ** (len(jumps) - 1) < largest and not level.where("up IS NOT NULL").isEmpty():
-        level = (
+        level = stored(
             level.alias("a")
             .join(level.alias("b"), _same("a", "b") & (F.col("a.up") == F.col("b.message_id")), "left")
             .select(
                 "a.tree_id", "a.message_id", F.col("b.up").alias("up"),
                 (F.col("a.total") + F.coalesce("b.total", F.lit(0.0))).alias("total"),
                 (F.col("a.steps") + F.coalesce("b.steps", F.lit(0))).alias("steps"),
-            )
-            .checkpoint()
+            ),
+            "reply-jumps",
         )
         jumps.append(level)
     answered = jumps[0].where("up IS NOT NULL").select("tree_id", F.col("up").alias("message_id")).distinct()
@@ -76,9 +76,10 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         answered.alias("b"), _same("a", "b") & (F.col("a.message_id") == F.col("b.message_id")), "left_anti"
     )
     best = Window.partitionBy("tree_id").orderBy((F.col("total") / F.col("steps")).desc(), "message_id")
-    path = leaves.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches).select(
+    chosen = leaves.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches).select(
         "tree_id", "branch", "message_id", (F.col("steps") - 1).alias("depth")
-    ).checkpoint()
+    )
+    path = stored(chosen, "reply-paths")
     for k in range(len(jumps) - 1, -1, -1):
         above = (
             path.alias("a")
@@ -88,7 +89,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
             )
             .select("a.tree_id", "a.branch", F.col("b.up").alias("message_id"), (F.col("a.depth") - 2**k).alias("depth"))
         )
-        path = path.unionByName(above).checkpoint()
+        path = stored(path.unionByName(above), "reply-paths")
     return path
 
 
