@@ -57,22 +57,23 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         ),
         "reply-jumps",
     )
-    jumps = [level]
+    # Only messages with further to look back are joined again; those that have reached their root are done.
+    jumps, done = [level.where("up IS NOT NULL")], level.where("up IS NULL")
     largest = ids.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
-    while 2 ** (len(jumps) - 1) < largest and not level.where("up IS NOT NULL").isEmpty():
+    while 2 ** (len(jumps) - 1) < largest and not jumps[-1].isEmpty():
         level = stored(
-            level.alias("a")
-            .join(level.alias("b"), _same("a", "b") & (F.col("a.up") == F.col("b.message_id")), "left")
+            jumps[-1].alias("a")
+            .join(jumps[-1].unionByName(done).alias("b"), _same("a", "b") & (F.col("a.up") == F.col("b.message_id")))
             .select(
                 "a.tree_id", "a.message_id", F.col("b.up").alias("up"),
-                (F.col("a.total") + F.coalesce("b.total", F.lit(0.0))).alias("total"),
-                (F.col("a.steps") + F.coalesce("b.steps", F.lit(0))).alias("steps"),
+                (F.col("a.total") + F.col("b.total")).alias("total"), (F.col("a.steps") + F.col("b.steps")).alias("steps"),
             ),
             "reply-jumps",
         )
-        jumps.append(level)
-    answered = jumps[0].where("up IS NOT NULL").select("tree_id", F.col("up").alias("message_id")).distinct()
-    leaves = level.where("up IS NULL").alias("a").join(
+        jumps.append(level.where("up IS NOT NULL"))
+        done = done.unionByName(level.where("up IS NULL"))
+    answered = jumps[0].select("tree_id", F.col("up").alias("message_id")).distinct()
+    leaves = done.alias("a").join(
         answered.alias("b"), _same("a", "b") & (F.col("a.message_id") == F.col("b.message_id")), "left_anti"
     )
     best = Window.partitionBy("tree_id").orderBy((F.col("total") / F.col("steps")).desc(), "message_id")
@@ -83,10 +84,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     for k in range(len(jumps) - 1, -1, -1):
         above = (
             path.alias("a")
-            .join(
-                jumps[k].where("up IS NOT NULL").alias("b"),
-                _same("a", "b") & (F.col("a.message_id") == F.col("b.message_id")),
-            )
+            .join(jumps[k].alias("b"), _same("a", "b") & (F.col("a.message_id") == F.col("b.message_id")))
             .select("a.tree_id", "a.branch", F.col("b.up").alias("message_id"), (F.col("a.depth") - 2**k).alias("depth"))
         )
         path = stored(path.unionByName(above), "reply-paths")
