@@ -3,6 +3,7 @@ versions, CSV and JSON round trips lose nothing, and streams equal batch across
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_frames, rows_of_spark
 from quotacast import jobs, schemas
-from quotacast.operators import alerts, risk, signals
+from quotacast.operators import alerts, quality, risk, signals
 from quotacast.plans import loads, refresh
 from quotacast.sources import store
 from quotacast.sources.tables import open_tables
@@ -125,6 +126,19 @@ def test_validate_fact_tables_counts_add_up(spark, odd_dir, out_dir):
     assert held.columns == schemas.BOOKINGS.fieldNames() + ["outcome"]
 
 
+def test_triage_keeps_every_copy_of_a_repeated_row(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COPIES_AT_ONCE", 3)
+    day = dt.date(2026, 1, 5)
+    # Made-up usage rows: one repeated eleven times, one of an unknown account seven times, two sharing a key.
+    rows = [(day, "A", 1, 1, 1, 80.0)] * 11 + [(day, "X", 1, 1, 1, 80.0)] * 7
+    rows += [(day, "B", 1, 1, 1, 80.0), (day, "B", 2, 1, 1, 80.0)]
+    columns = "usage_date date, account_id string, active_users int, weekly_sessions int, support_tickets int, satisfaction_score double"
+    accounts = spark.createDataFrame([("A",), ("B",)], "account_id string")
+    triaged = quality.triage("product_usage", spark.createDataFrame(rows, columns), accounts, accounts)
+    found = {(r.account_id, r.outcome): r["count"] for r in triaged.groupBy("account_id", "outcome").count().collect()}
+    assert found == {("A", "clean"): 1, ("A", "repeated_row"): 10, ("X", "unknown_account"): 7, ("B", "key_conflict"): 2}
+
+
 def test_risk_csv_round_trip_keeps_values(spark, odd_dir, out_dir):
     back = jobs.risk_csv_readback(spark, odd_dir, out_dir)
     _same(back, jobs.account_risk(spark, odd_dir))
