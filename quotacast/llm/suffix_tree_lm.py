@@ -2,262 +2,270 @@
 
 The tree's nodes are contexts: the last one, two or three words. A context stays in the tree only if its
 next-word distribution, tested on occurrences left out in turn, diverges from that of its shorter suffix. A text is
-scored word by word in the state of the longest context that stayed; words the state does not list fall back to
-the shorter suffix with what probability is left, down to the plain word counts.
-
-What is sent to the tasks is bounded by probabilities, not by the size of the corpus: there are at most
-1 / MIN_WORD common words, 1 / MIN_STATE contexts of each length and 1 / MIN_NEXT listed next words of each
-length. Counts of all other words stay distributed and meet the texts in a join.
+scored word by word in the state of the longest context that stayed; each state mixes its own next-word counts
+with the probabilities of its shorter suffix, down to the plain word counts.
+
+The tree grows with the corpus and is never held in one place. Every run of words (a word, or a context with its
+next word) is known by a 64-bit key. Tables of counts are dealt into groups by ranges of keys; texts are numbered
+once in slices, which send each group their distinct keys and get the counts back. A frequent context is spread
+as well, since each of its next words has a key of its own. No count is too small to be kept: a context seen
+only once cannot pass the test, and everything else is tested.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from quotacast.llm.text import stored, text_slices
 
-# Smallest share of all training words: of a common word, of a context, and of a context with its next word.
-MIN_WORD, MIN_STATE, MIN_NEXT = 2.5e-7, 1e-5, 2.5e-7
 MAX_DEPTH = 2
+SLICE_BYTES = 6 << 20  # text numbered together
+GROUP_BYTES = 4 << 20  # training text for each group of keys
 
 END = b" "  # stands for the end of a text; no word contains a blank
 _ADDED = 0.1
+_END_KEY = np.uint64(xxhash.xxh64_intdigest(END))
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
+
+_ASKED = "slice long, key_group long, keys binary"
+_COUNTED = f"{_ASKED}, contexts binary, n binary"
+_ANSWERED = "slice long, key_group long, n binary, weight binary"
+# Rows of a table add up: each gives some keys and some of their values.
+_TABLE = "key_group long, keys binary, n binary, types binary, gain binary, n_tokens long, n_words long"
 
 
-def _hash(words: Iterable[bytes]) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
-
-
-@dataclass
-class SuffixTree:
-    """Common words and the contexts over them; state 0 is the empty context."""
-
-    hashes: np.ndarray  # of the common words, sorted; a word's place is its number
-    word_log: np.ndarray  # log10 probability of each common word in the empty context
-    children: dict[str, np.ndarray] = field(default_factory=lambda: {"keys": np.empty(0, np.int64), "states": np.empty(0, np.int64)})
-    words: list[tuple[int, ...]] = field(default_factory=lambda: [()])
-    suffix: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
-    kept: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))  # longest suffix that stayed
-    rest_log: np.ndarray = field(default_factory=lambda: np.zeros(1))
-    next_keys: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    next_logs: np.ndarray = field(default_factory=lambda: np.empty(0))
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Number of each word given by hash, -1 for one that is not common."""
-        return _find(self.hashes, np.arange(len(self.hashes)), hashes, -1)
-
-    def states(self, words: np.ndarray, place: np.ndarray, depth: int, exact: bool) -> np.ndarray:
-        """The context of each word: the longest in the tree, or (``exact``) only those of length ``depth``.
-
-        ``words`` holds texts one after another, each ended by END, and ``place`` counts from 0 in each text.
-        The word before a text's first one is END, and nothing comes before that.
-        """
-        end, found = self.numbers(_hash([END]))[0], np.zeros(len(words), np.int64)
-        going = np.ones(len(words), bool)
-        for back in range(1, depth + 1):
-            older = np.where(place >= back, np.r_[np.full(back, -1), words[:-back]][: len(words)], np.where(place == back - 1, end, -1))
-            longer = _find(self.children["keys"], self.children["states"], (found << 32) | older, 0)
-            going &= (older >= 0) & (longer > 0)
-            found = np.where(going, longer, found)
-        return np.where(going, found, 0) if exact else self.kept[found]
-
-    def log_probabilities(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each word in its state without the part of the plain word counts, and whether
-        that part has to be added."""
-        total, falls = np.zeros(len(words)), np.ones(len(words), bool)
-        open_at = np.flatnonzero(states > 0)
-        states = states.copy()
-        while len(open_at):
-            logs = _find(self.next_keys, self.next_logs, (states[open_at] << 32) | words[open_at], np.nan)
-            listed = (words[open_at] >= 0) & ~np.isnan(logs)
-            total[open_at[listed]] += logs[listed]
-            falls[open_at[listed]] = False
-            open_at = open_at[~listed]
-            total[open_at] += self.rest_log[states[open_at]]
-            states[open_at] = self.kept[self.suffix[states[open_at]]]
-            open_at = open_at[states[open_at] > 0]
-        return total, falls
-
-    def grow(self, contexts: dict[tuple[int, ...], int]) -> None:
-        """Add contexts of one length, longer than all before."""
-        first = len(self.words)
-        known = {w: i for i, w in enumerate(self.words)}
-        added = sorted(c for c in contexts if c[1:] in known)
-        self.words += added
-        self.suffix = np.r_[self.suffix, np.array([known[c[1:]] for c in added], np.int64)]
-        self.kept = np.r_[self.kept, self.kept[self.suffix[first:]]]
-        self.rest_log = np.r_[self.rest_log, np.zeros(len(added))]
-        keys = np.r_[self.children["keys"], (self.suffix[first:] << 32) | np.array([c[0] for c in added], np.int64)]
-        states = np.r_[self.children["states"], np.arange(first, len(self.words))]
-        order = np.argsort(keys)
-        self.children = {"keys": keys[order], "states": states[order]}
-
-    def learn(self, states: np.ndarray, words: np.ndarray, counts: np.ndarray, seen: np.ndarray) -> None:
-        """Keep the contexts whose next words (``counts`` of ``words`` after ``states``) differ enough from
-        those of their suffix. ``seen`` is how often each context occurs, by state."""
-        order = np.lexsort((words, states))
-        states, words, counts = states[order], words[order], counts[order].astype(float)
-        shorter, falls = self.log_probabilities(self.kept[self.suffix[states]], words)
-        before = 10 ** (shorter + np.where(falls, self.word_log[words], 0))
-        size = len(self.words)
-        total = lambda values: np.bincount(states, values, size)
-        # The shorter suffix weighs as much as there are different next words: the more there are, the more
-        # new ones will come.
-        weight = 1 + total(np.ones(len(states)))
-        mass = (seen + weight)[states]
-        after = (counts + weight[states] * before) / mass
-        rest = np.maximum(1 - total(after), 1e-9) / np.maximum(1 - total(before), 1e-9)
-        # Divergence from the suffix, every occurrence judged by the counts of all others.
-        left_out = (counts - 1 + weight[states] * before) / (mass - 1)
-        gain = total(counts * np.log(left_out / before)) + np.maximum(seen - total(counts), 0) * np.log(rest)
-        stays = gain > np.log(np.maximum(seen, 2))
-        self.kept = np.where(stays, np.arange(size), self.kept)
-        self.rest_log = np.where(stays, np.log10(rest), self.rest_log)
-        listed = stays[states]
-        keys = np.r_[self.next_keys, (states[listed] << 32) | words[listed]]
-        logs = np.r_[self.next_logs, np.log10(after[listed])]
-        order = np.argsort(keys)
-        self.next_keys, self.next_logs = keys[order], logs[order]
-
-
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    """The value at each wanted key, keys being sorted."""
-    if not len(keys):
-        return np.full(len(wanted), missing)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
-
-
-def _numbered(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of all texts, each text ended by END: hash of each distinct word, and for each word its place
-    among them, the text it stands in and its place in that text."""
-    words, sizes = [], []
-    for text in texts:
-        found = text.lower().split()
-        words += found
-        words.append(END)
-        sizes.append(len(found) + 1)
-    distinct = {w: i for i, w in enumerate(dict.fromkeys(words))}
-    codes = np.fromiter(map(distinct.__getitem__, words), np.int64, len(words))
-    text_of = np.repeat(np.arange(len(texts)), sizes)
-    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return _hash(distinct), codes, text_of, place
-
-
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
+def _number_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in slices: hashes of the distinct words, and every text as word numbers with END after it."""
+    texts: list[bytes] = []
+    ids: list[pa.Array] = []
+    first = size = 0
 
     def flush() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(_hash(counts)), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+        words, sizes = [], []
+        for text in texts:
+            found = text.lower().split()
+            words += found
+            words.append(END)
+            sizes.append(len(found) + 1)
+        distinct = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        codes = np.fromiter(map(distinct.__getitem__, words), np.int32, len(words))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
+        doc_ids = pa.concat_arrays(ids)
+        columns = [pa.array([first]), pa.ListArray.from_arrays(pa.array([0, len(doc_ids)], pa.int32()), doc_ids)]
+        columns += [pa.array([x.tobytes()], pa.binary()) for x in (np.array(sizes, np.int64), hashes, codes)]
+        return pa.RecordBatch.from_arrays(columns, ["slice", "doc_ids", "sizes", "words", "codes"])
 
     for batch in batches:
-        for _, texts in text_slices(batch):
-            for text in texts:
-                counts.update(text.lower().split())
-            counts[END] += len(texts)
-            if len(counts) > 1_000_000:
+        for start, part in text_slices(batch, SLICE_BYTES):
+            if not texts:
+                first = batch.column("row_id")[start].as_py()
+            texts += part
+            ids.append(batch.column("doc_id").slice(start, len(part)))
+            size += sum(map(len, part))
+            if size >= SLICE_BYTES:
                 yield flush()
-                counts.clear()
-    yield flush()
-
-
-def _count_next(tree, depth: int) -> Callable:
-    """Counts (context of ``depth`` words, next common word) in the texts of a task."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def flush() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], ["pair", "n"])
-
-        for batch in batches:
-            for _, texts in text_slices(batch):
-                hashes, codes, _, place = _numbered(texts)
-                words = tree.value.numbers(hashes)[codes]
-                states = tree.value.states(words, place, depth, exact=True)
-                both = (states > 0) & (words >= 0)
-                held.append((states[both] << 32) | words[both])
-                if sum(map(len, held)) > 4_000_000:
-                    yield flush()
-                    held.clear()
+                texts, ids, size = [], [], 0
+    if texts:
         yield flush()
 
-    return count
+
+def _slices(documents: DataFrame) -> DataFrame:
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
+    numbered = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
+    return stored(numbered.mapInArrow(_number_texts, f"slice long, doc_ids array<{doc_id}>, sizes binary, words binary, codes binary"), "word-slices")
+
+
+def _keys(part: dict, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each depth and place of a slice, the key of the word with that many words before it, and the key of
+    those words alone; 0 where the text has fewer. The word before a text's first one is END."""
+    words = np.frombuffer(part["words"], np.uint64)[np.frombuffer(part["codes"], np.int32)]
+    sizes = np.frombuffer(part["sizes"], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    keys, contexts = np.zeros((2, depth + 1, len(words)), np.uint64)
+    keys[0] = words
+    for d in range(1, depth + 1):
+        contexts[d, 1:] = keys[d - 1, :-1]
+        contexts[d, starts] = _END_KEY if d == 1 else 0
+        mixed = contexts[d] * _FACTORS[0] + words
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= _FACTORS[1]
+        mixed ^= mixed >> np.uint64(29)
+        keys[d] = np.where(contexts[d] > 0, mixed * _FACTORS[0], 0)
+    return keys, contexts
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, one place of each, and the number of every key among them."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.r_[True, ordered[1:] != ordered[:-1]][: len(keys)]
+    number = np.empty(len(keys), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], number
+
+
+def _by_group(keys: np.ndarray, n_groups: int) -> Iterator[tuple[int, slice]]:
+    """Each group of keys present, with its part of the ordered keys."""
+    edges = np.array([(g << 64) // n_groups for g in range(1, n_groups)], np.uint64)
+    bounds = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+    return ((g, slice(a, b)) for g, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Eight-byte numbers, byte by byte: all first bytes, then all second ones. Keys, which come in order, are
+    replaced by their distances. Both leave long runs of zeros, which Spark's compression removes."""
+    values = np.diff(values, prepend=np.uint64(0)) if values.dtype == np.uint64 else values
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type = np.float64) -> np.ndarray:
+    values = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.cumsum(values, dtype=np.uint64) if kind is np.uint64 else values
+
+
+def _rows(rows: list[dict], ddl: str) -> pa.Table:
+    fields = [f.split() for f in ddl.split(", ")]
+    return pa.Table.from_pylist(rows, pa.schema([(name, pa.binary() if kind == "binary" else pa.int64()) for name, kind in fields]))
+
+
+def _joined(rows: list[dict], name: str, kind: type = np.float64) -> np.ndarray:
+    """A column of packed arrays as one array; a missing one counts as zeros, one for each of the row's keys."""
+    return np.concatenate([np.empty(0, kind), *(np.zeros(len(r["keys"]) // 8, kind) if r[name] is None else _unpack(r[name], kind) for r in rows)])
+
+
+def _send_keys(batches: Iterable[pa.RecordBatch], depth: int, n_groups: int, counted: bool) -> Iterator[pa.RecordBatch]:
+    """The distinct keys of each slice by group, ``counted`` with their contexts and numbers of occurrences."""
+    for batch in batches:
+        for i in range(len(batch)):
+            part = batch.slice(i, 1).to_pylist()[0]
+            keys, contexts = (x.ravel() for x in _keys(part, depth))
+            real = np.flatnonzero(keys)
+            distinct, place, number = _distinct(keys[real])
+            rows = [{"slice": part["slice"], "key_group": g, "keys": _pack(distinct[at])} for g, at in _by_group(distinct, n_groups)]
+            if counted:
+                before, n = contexts[real[place]], np.bincount(number).astype(float)
+                for row, (_, at) in zip(rows, _by_group(distinct, n_groups)):
+                    row |= {"contexts": before[at].tobytes(), "n": _pack(n[at])}
+            yield from _rows(rows, _COUNTED if counted else _ASKED).to_batches()
+
+
+def _add_counts(key: tuple, table: pa.Table, n_groups: int) -> pa.Table:
+    """Occurrences of each key of a group, and for the contexts before them how many different next words they
+    have here."""
+    rows = table.to_pylist()
+    keys, place, number = _distinct(_joined(rows, "keys", np.uint64))
+    n = np.bincount(number, _joined(rows, "n"))
+    contexts = np.frombuffer(b"".join(r["contexts"] for r in rows), np.uint64)[place]
+    single = contexts == 0
+    out = [{"key_group": key[0].as_py(), "keys": _pack(keys), "n": _pack(n), "n_tokens": int(n[single].sum()), "n_words": int(single.sum())}]
+    before, types = np.unique(contexts[~single], return_counts=True)
+    types = types.astype(float)
+    out += [{"key_group": g, "keys": _pack(before[at]), "types": _pack(types[at])} for g, at in _by_group(before, n_groups)]
+    return _rows(out, _TABLE)
+
+
+def _answer(key: tuple, table: pa.Table, asked: pa.Table, tested: bool) -> pa.Table:
+    """For the keys asked for: how often each occurs, and what its shorter suffix weighs against it as a context.
+    ``tested`` gives weight 0 to contexts that did not pass the test."""
+    rows, asks = table.to_pylist(), asked.to_pylist()
+    keys, _, number = _distinct(_joined(rows, "keys", np.uint64))
+    n, types, gain = (np.bincount(number, _joined(rows, name), len(keys)) for name in ("n", "types", "gain"))
+    # The more different next words there are, the more new ones will come.
+    weight = np.where(gain > np.log(np.maximum(n, 2)), 1 + types, 0) if tested else 1 + types
+    out = []
+    for ask in asks:
+        wanted = _unpack(ask["keys"], np.uint64)
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1) if len(keys) else np.zeros(len(wanted), np.int64)
+        found = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+        values = {name: _pack(np.where(found, x[at] if len(keys) else 0, 0.0)) for name, x in (("n", n), ("weight", weight))}
+        out.append({"slice": ask["slice"], "key_group": ask["key_group"], **values})
+    return _rows(out, _ANSWERED)
+
+
+def _look_up(slices: DataFrame, table: DataFrame, depth: int, n_groups: int, tested: bool) -> DataFrame:
+    asked = slices.mapInArrow(partial(_send_keys, depth=depth, n_groups=n_groups, counted=False), _ASKED)
+    return table.groupBy("key_group").cogroup(asked.groupBy("key_group")).applyInArrow(
+        lambda key, rows, asks: _answer(key, rows, asks, tested), _ANSWERED
+    )
+
+
+def _probabilities(part: dict, answers: pa.Table, depth: int, n_tokens: int, n_words: int, left_out: int) -> tuple[np.ndarray, ...]:
+    """Probability of each word of a slice by depth, with ``left_out`` occurrences of it taken from all counts;
+    with them the contexts' keys, and how often each key and each context occurs."""
+    keys, contexts = _keys(part, depth)
+    distinct, _, number = _distinct(np.r_[np.uint64(0), keys.ravel()])
+    rows = answers.sort_by("key_group").to_pylist()
+    values = lambda name: np.concatenate([[0.0], *(_unpack(r[name]) for r in rows)])
+    n, weight = values("n"), values("weight")
+    number = number[1:].reshape(keys.shape)
+    # A context is the key one place before; the one before a text's first word is the text's END.
+    end = np.searchsorted(distinct, _END_KEY)
+    before = np.zeros_like(number)
+    before[1:, 1:] = number[:-1, :-1]
+    before = np.where(contexts == _END_KEY, end, np.where(contexts > 0, before, 0))
+    seen, weight = n[before], weight[before]
+    found = np.empty(keys.shape)
+    found[0] = (n[number[0]] - left_out + _ADDED) / (n_tokens - left_out + _ADDED * (n_words + 1))
+    for d in range(1, depth + 1):
+        mass = np.where(weight[d] > 0, seen[d] - left_out + weight[d], 1)
+        found[d] = np.where(weight[d] > 0, (n[number[d]] - left_out + weight[d] * found[d - 1]) / mass, found[d - 1])
+    return found, contexts, n[number], seen
+
+
+def _test_contexts(key: tuple, table: pa.Table, answers: pa.Table, depth: int, n_tokens: int, n_words: int, n_groups: int) -> pa.Table:
+    """What each context of a slice gains over its shorter suffix, every occurrence judged by all others."""
+    out = []
+    for part in table.to_pylist():
+        found, contexts, _, seen = _probabilities(part, answers, depth, n_tokens, n_words, 1)
+        several = seen[1:] > 1  # a context seen once has nothing left to judge by
+        keys, _, number = _distinct(contexts[1:][several])
+        gain = np.bincount(number, np.log(found[1:][several] / found[:-1][several]), len(keys))
+        out += [{"key_group": g, "keys": _pack(keys[at]), "gain": _pack(gain[at])} for g, at in _by_group(keys, n_groups)]
+    return _rows(out, _TABLE)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tree, and where the counts of all training words are stored (columns word and n)."""
+    """The stored tables with the counts of all words and contexts, and what the contexts gained in the test."""
 
-    tree: SuffixTree
-    counts: DataFrame
+    table: DataFrame
+    n_groups: int
     train_tokens: int
     distinct_tokens: int
 
 
 def train(documents: DataFrame, max_depth: int = MAX_DEPTH) -> LanguageModel:
     """Learn word counts and the suffix tree from every whole text of ``documents``."""
-    spark, texts = documents.sparkSession, documents.select("text")
-    counts = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "word-counts")
-    n_all, n_distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
-    common = counts.where(F.col("n") >= MIN_WORD * n_all).toPandas().sort_values("word")
-    hashes, n = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-    tree = SuffixTree(hashes, np.log10((n + _ADDED) / (n_all + _ADDED * (n_distinct + 1))))
-    contexts = {(int(i),): int(n[i]) for i in np.flatnonzero(n >= MIN_STATE * n_all)}
-    end = tree.numbers(_hash([END]))[0]
-    for depth in range(1, max_depth + 1):
-        tree.grow(contexts)
-        seen = np.array([contexts.get(w, 0) for w in tree.words], float)
-        if not seen.any():
-            break
-        pairs = texts.mapInArrow(_count_next(spark.sparkContext.broadcast(tree), depth), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-        found = pairs.where(F.col("n") >= MIN_NEXT * n_all).toPandas()
-        pair, n = found["pair"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-        states, words = pair >> 32, pair & 0xFFFFFFFF
-        tree.learn(states, words, n, seen)
-        often = (n >= MIN_STATE * n_all) & (words != end)
-        contexts = {(*tree.words[s], int(w)): int(c) for s, w, c in zip(states[often], words[often], n[often])}
-    return LanguageModel(tree, counts, n_all, n_distinct)
-
-
-def _score_texts(tree) -> Callable:
-    """One row per text with what the common words give, and one per text and other word with its number."""
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = tree.value
-        for batch in batches:
-            rows = batch.column("row_id").to_numpy()
-            for start, texts in text_slices(batch):
-                hashes, codes, text_of, place = _numbered(texts)
-                words = model.numbers(hashes)[codes]
-                logs, falls = model.log_probabilities(model.states(words, place, MAX_DEPTH, exact=False), words)
-                common = words >= 0
-                plain = np.where(common, model.word_log[words] if len(model.word_log) else 0, 0)
-                n, own = len(texts), rows[start : start + len(texts)]
-                total = lambda values: np.bincount(text_of, values, n)
-                other, times = np.unique((text_of[~common] << 32) | codes[~common], return_counts=True)
-                size = len(other)
-                columns = {
-                    "row_id": np.r_[own, own[other >> 32]],
-                    "doc_id": pa.concat_arrays([batch.column("doc_id").slice(start, n), pa.nulls(size, batch.schema.field("doc_id").type)]),
-                    "word": np.r_[own, hashes[other & 0xFFFFFFFF]],
-                    "n_other": np.r_[np.zeros(n, np.int64), times],
-                    "n_common": np.r_[total(common).astype(np.int64), np.zeros(size, np.int64)],
-                    "base": np.r_[total(plain), np.zeros(size)],
-                    "score": np.r_[total(logs + np.where(falls, plain, 0)), np.zeros(size)],
-                }
-                yield pa.RecordBatch.from_pydict({k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in columns.items()})
-
-    return score
+    n_groups = 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
+    slices = _slices(documents)
+    sent = slices.mapInArrow(partial(_send_keys, depth=max_depth, n_groups=n_groups, counted=True), _COUNTED)
+    counts = stored(sent.groupBy("key_group").applyInArrow(lambda key, rows: _add_counts(key, rows, n_groups), _TABLE), "word-counts")
+    n_tokens, n_words = (x or 0 for x in counts.agg(F.sum("n_tokens"), F.sum("n_words")).first())
+    answers = _look_up(slices, counts, max_depth, n_groups, tested=False)
+    gains = slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        lambda key, rows, found: _test_contexts(key, rows, found, max_depth, n_tokens, n_words, n_groups), _TABLE
+    )
+    return LanguageModel(counts.unionByName(stored(gains, "context-gains")), n_groups, n_tokens, n_words)
+
+
+def _score_texts(key: tuple, table: pa.Table, answers: pa.Table, n_tokens: int, n_words: int, schema: pa.Schema) -> pa.Table:
+    out = [schema.empty_table()]
+    for i, part in enumerate(table.drop_columns("doc_ids").to_pylist()):
+        found, _, n, _ = _probabilities(part, answers, MAX_DEPTH, n_tokens, n_words, 0)
+        sizes = np.frombuffer(part["sizes"], np.int64)
+        total = lambda values: pa.array(np.add.reduceat(values, np.cumsum(sizes) - sizes))
+        columns = [table.column("doc_ids")[i].values, pa.array(sizes), total((n[0] > 0).astype(np.int64)), total(np.log10(found[0])), total(np.log10(found[-1]))]
+        out.append(pa.table(columns, schema=schema))
+    return pa.concat_tables(out)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -267,17 +275,11 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     more. ``base_score`` uses the words' counts alone, each with 0.1 added; ``score`` uses the suffix tree. An
     empty or missing text is its end alone.
     """
-    tree = documents.sparkSession.sparkContext.broadcast(model.tree)
-    numbered = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
-    doc_id = documents.schema["doc_id"].dataType.simpleString()
-    parts = numbered.mapInArrow(
-        _score_texts(tree), f"row_id long, doc_id {doc_id}, word long, n_other long, n_common long, base double, score double"
+    slices = _slices(documents)
+    answers = _look_up(slices, model.table, MAX_DEPTH, model.n_groups, tested=True)
+    n_tokens, n_words, doc_id = model.train_tokens, model.distinct_tokens, documents.schema["doc_id"].dataType
+    schema = pa.schema([("doc_id", to_arrow_type(doc_id)), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+    return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        lambda key, rows, found: _score_texts(key, rows, found, n_tokens, n_words, schema),
+        f"doc_id {doc_id.simpleString()}, n_tokens long, n_known long, base_score double, score double",
     )
-    all_mass = model.train_tokens + _ADDED * (model.distinct_tokens + 1)
-    plain = F.col("n_other") * F.log10((F.coalesce("n", F.lit(0)) + F.lit(_ADDED)) / F.lit(all_mass))
-    return parts.join(model.counts, "word", "left").groupBy("row_id").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.sum(F.col("n_common") + F.col("n_other")).alias("n_tokens"),
-        F.sum(F.col("n_common") + F.when(F.col("n").isNotNull(), F.col("n_other")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + plain).alias("base_score"), F.sum(F.col("score") + plain).alias("score"),
-    ).drop("row_id")

@@ -306,6 +306,38 @@ def test_plain_word_scores_match_the_formula(documents, rows, no_documents):
     assert len(suffix_tree_lm.score_documents(documents, nothing).collect()) == len(rows)
 
 
+def plain_suffix_tree(texts, depth):
+    """Probability of a word after a context, and the contexts that passed the test; None ends a text."""
+    n, after = Counter(), defaultdict(Counter)
+    for words in texts:
+        line = [None, *words, None]
+        for i in range(1, len(line)):
+            n[line[i]] += 1
+            for d in range(1, min(i, depth) + 1):
+                after[tuple(line[i - d : i])][line[i]] += 1
+    total, kept = sum(n.values()), set()
+
+    def probability(word, context, known=kept, out=0):
+        p = (n[word] - out + 0.1) / (total - out + 0.1 * (len(n) + 1))
+        for d in range(1, len(context) + 1):
+            c = context[-d:]
+            if c in known:
+                weight = 1 + len(after[c])
+                p = (after[c][word] - out + weight * p) / (sum(after[c].values()) - out + weight)
+        return p
+
+    for c, words in after.items():
+        gain = sum(k * np.log(probability(w, c, after, 1) / probability(w, c[1:], after, 1)) for w, k in words.items())
+        if gain > np.log(max(2, words.total())):
+            kept.add(c)
+    return probability, kept
+
+
+def plain_score(words, probability, depth):
+    line = [None, *words, None]
+    return sum(np.log10(probability(line[i], tuple(line[max(0, i - depth) : i]))) for i in range(1, len(line)))
+
+
 def test_suffix_tree_predicts_held_out_text_and_sums_to_one(spark):
     # Made-up language with memory: the next word follows from the last two, with some noise.
     rng = random.Random(6)
@@ -321,12 +353,25 @@ def test_suffix_tree_predicts_held_out_text_and_sums_to_one(spark):
     model = suffix_tree_lm.train(df.where("doc_id < 300"))
     scores = suffix_tree_lm.score_documents(df.where("doc_id >= 300"), model).agg(F.avg("score"), F.avg("base_score")).first()
     assert scores[0] > scores[1] * 0.45
-    tree = model.tree
-    assert max(map(len, tree.words)) == 2 and (tree.kept == np.arange(len(tree.words))).sum() > 50
-    every = np.arange(len(tree.hashes))
-    for state in set(tree.kept.tolist()):
-        logs, falls = tree.log_probabilities(np.full(len(every), state), every)
-        assert abs((10 ** (logs + np.where(falls, tree.word_log, 0))).sum() - 1) < 1e-3
+    held_out = {r.doc_id: r.score for r in suffix_tree_lm.score_documents(df.where("doc_id >= 300"), model).collect()}
+    texts = {r.doc_id: r.text.lower().split() for r in df.collect()}
+    probability, kept = plain_suffix_tree([w for i, w in texts.items() if i < 300], 2)
+    assert max(map(len, kept)) == 2 and len(kept) > 50
+    every = {*itertools.chain(*texts.values()), None, "never seen"}
+    for context in kept:
+        assert abs(sum(probability(w, context) for w in every) - 1) < 1e-9
+    for i, score in held_out.items():
+        assert abs(score - plain_score(texts[i], probability, 2)) < 1e-6
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    rng = random.Random(3)
+    filler = [(i, " ".join(f"w{rng.randrange(2000)}" for _ in range(5000))) for i in range(80)]
+    rare = [(100 + i, f"w{i} quick onyx goblin jumps w{i + 50}") for i in range(3)]
+    model = suffix_tree_lm.train(spark.createDataFrame(filler + rare, "doc_id long, text string"))
+    text = spark.createDataFrame([(1, "quick onyx goblin jumps")], "doc_id long, text string")
+    score = suffix_tree_lm.score_documents(text, model).first()
+    assert score.score > score.base_score + 9
 
 
 def plain_cut(rows, size=50):
