@@ -11,7 +11,9 @@ share one key and form one piece of text.
    and joins them; levels of equal size merge, so their number stays logarithmic.
 4. The matched places go back to the chunks, where the bytes they cover are cut out.
 
-A passage in very many documents leaves each chunk only once.
+A passage in very many documents leaves each chunk only once. The pieces at its two ends differ from document to
+document, though, as they run into other text. Where a key gathers too many places for one task, its strings are
+dealt out by their own hashes instead: equal strings still meet, and no task gets more than its share.
 """
 
 from __future__ import annotations
@@ -20,12 +22,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MATCH_BYTES = 50
 CHUNK_BYTES = 6 << 20
+CROWDED_PLACES = 1 << 17  # places under one key that still go to one task
 _KEY_BYTES = 16
+_UNIT = 64  # places are reported in units, rounded up
 _BATCH = 1 << 16  # suffixes in a new level
 _LAST = np.iinfo(np.int64).max  # a missing doc_id comes after all others
 
@@ -114,8 +119,8 @@ def _by_group(keys: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray,
     return order, groups, ((int(groups[order[a]]), slice(a, b)) for a, b in bounds)
 
 
-_KEYS = pa.schema([("chunk", pa.int64()), ("key_group", pa.int64()), ("keys", pa.binary())])
-_SHARED = pa.schema([("chunk", pa.int64()), ("key_group", pa.int64()), ("shared", pa.binary())])
+_KEYS = pa.schema([("chunk", pa.int64()), ("key_group", pa.int64()), ("keys", pa.binary()), ("units", pa.binary())])
+_SHARED = pa.schema([("chunk", pa.int64()), ("key_group", pa.int64()), ("shared", pa.binary()), ("crowded", pa.binary())])
 _PIECES = pa.schema(
     [("chunk", pa.int64()), ("key_group", pa.int64()), ("keys", pa.binary()), ("docs", pa.binary()), ("starts", pa.binary()),
      ("sizes", pa.binary()), ("text_bytes", pa.int64()), ("text", pa.binary()), ("matched", pa.binary())]
@@ -129,24 +134,77 @@ def _ddl(schema: pa.Schema) -> str:
 
 def _report_keys(key: tuple, table: pa.Table, n_groups: int) -> pa.Table:
     text, ends, _, _ = _chunk(table)
-    keys = np.unique(pieces(text, ends)[0])
+    keys, _, sizes = pieces(text, ends)
+    keys, number = np.unique(keys, return_inverse=True)
+    units = np.minimum(-(-np.bincount(number, sizes, len(keys)) // _UNIT), 255).astype(np.uint8)
     order, _, groups = _by_group(keys, n_groups)
-    rows = [{"chunk": key[0].as_py(), "key_group": g, "keys": keys[order[part]].tobytes()} for g, part in groups]
+    rows = [{"chunk": key[0].as_py(), "key_group": g, "keys": keys[order[part]].tobytes(), "units": units[order[part]].tobytes()} for g, part in groups]
     return pa.Table.from_pylist(rows, _KEYS)
 
 
-def _find_shared(key: tuple, table: pa.Table) -> pa.Table:
-    """For each chunk's keys, a bit for those that another chunk has too."""
+def _find_shared(key: tuple, table: pa.Table, crowded_places: int) -> pa.Table:
+    """For each chunk's keys, a bit for those that another chunk has too, and one for those with more than
+    ``crowded_places`` places in all chunks."""
     own = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
-    keys, counts = np.unique(np.concatenate(own), return_counts=True)
-    several = keys[counts > 1]
-    bits = [np.packbits(np.isin(k, several, assume_unique=True)).tobytes() for k in own]
-    return pa.table([table.column("chunk"), table.column("key_group"), pa.array(bits, pa.binary())], schema=_SHARED)
+    keys, number, counts = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+    units = np.concatenate([np.frombuffer(u.as_py(), np.uint8) for u in table.column("units")])
+    places = np.bincount(number, units, len(keys)) * _UNIT
+    marks = [
+        pa.array([np.packbits(np.isin(k, marked, assume_unique=True)).tobytes() for k in own], pa.binary())
+        for marked in (keys[counts > 1], keys[places > crowded_places])
+    ]
+    return pa.table([table.column("chunk"), table.column("key_group"), *marks], schema=_SHARED)
+
+
+def _send_strings(raw: bytes, runs: Iterator[tuple[int, int, int, bool]], matched: list[int], n_groups: int) -> Iterator[dict]:
+    """The strings at each place of ``runs`` (first place, number of places, document, whether another chunk has
+    the key), by their own hashes: each string once, with the chunk's first document that has it and its places there. Places
+    in later documents are added to ``matched``."""
+    held: dict[bytes, tuple[int, list[int]]] = {}
+    sent: dict[int, list[bytes]] = {}
+    for start, size, doc, elsewhere in runs:
+        for place in range(start, start + size):
+            string = raw[place : place + MATCH_BYTES]
+            if string not in held:
+                held[string] = doc, []
+                if elsewhere:
+                    sent.setdefault(xxhash.xxh64_intdigest(string) % n_groups, []).append(string)
+            owner, places = held[string]
+            if owner == doc:
+                places.append(place)
+            elif matched and matched[-2] + matched[-1] == place:
+                matched[-1] += 1
+            else:
+                matched += (place, 1)
+    for group, strings in sent.items():
+        docs, places = zip(*map(held.__getitem__, strings))
+        yield {
+            "key_group": group, "docs": np.array(docs, np.int64).tobytes(), "starts": np.concatenate(places).astype(np.int64).tobytes(),
+            "sizes": np.array([*map(len, places)], np.int64).tobytes(), "text_bytes": MATCH_BYTES * len(strings),
+            "text": pa.compress(b"".join(strings), "zstd", asbytes=True),
+        }
+
+
+def _match_strings(rows: list[dict]) -> Iterator[dict]:
+    """The places of each string that a document with a smaller id holds as well."""
+    first: dict[bytes, int] = {}
+    held = []
+    for row in rows:
+        text, docs = pa.decompress(row["text"], row["text_bytes"], "zstd", asbytes=True), np.frombuffer(row["docs"], np.int64)
+        strings = [text[i : i + MATCH_BYTES] for i in range(0, len(text), MATCH_BYTES)]
+        for string, doc in zip(strings, docs.tolist()):
+            first[string] = min(first.get(string, doc), doc)
+        held.append((row, strings, docs))
+    for row, strings, docs in held:
+        late = np.fromiter(map(first.__getitem__, strings), np.int64, len(strings)) < docs
+        places = np.frombuffer(row["starts"], np.int64)[np.repeat(late, np.frombuffer(row["sizes"], np.int64))]
+        if len(places):
+            yield {"chunk": row["chunk"], "matched": np.stack([places, np.ones_like(places)], axis=1).tobytes()}
 
 
 def _send_pieces(key: tuple, table: pa.Table, shared: pa.Table, n_groups: int) -> pa.Table:
     """The pieces under shared keys, each content once with the chunk's first document that has it; other
-    documents of the chunk lose it right away."""
+    documents of the chunk lose it right away. Under crowded keys the strings go out one by one."""
     if not len(table):
         return _PIECES.empty_table()
     text, ends, docs, _ = _chunk(table)
@@ -154,15 +212,15 @@ def _send_pieces(key: tuple, table: pa.Table, shared: pa.Table, n_groups: int) -
     owner = np.searchsorted(ends, starts, "right")
     distinct, number = np.unique(keys, return_inverse=True)
     order, _, groups = _by_group(distinct, n_groups)
-    bits = {r["key_group"]: np.frombuffer(r["shared"], np.uint8) for r in shared.to_pylist()}
-    wanted = np.zeros(len(distinct), bool)
+    bits = {r["key_group"]: [np.frombuffer(r[name], np.uint8) for name in ("shared", "crowded")] for r in shared.to_pylist()}
+    elsewhere, crowded = np.zeros((2, len(distinct)), bool)
     for group, part in groups:
-        wanted[order[part]] = np.unpackbits(bits[group], count=part.stop - part.start).astype(bool)
+        for marks, packed in zip((elsewhere, crowded), bits[group]):
+            marks[order[part]] = np.unpackbits(packed, count=part.stop - part.start).astype(bool)
     low, high = np.full(len(distinct), len(docs)), np.full(len(distinct), -1)
     np.minimum.at(low, number, owner)
     np.maximum.at(high, number, owner)
-    wanted |= low < high
-    chosen = np.flatnonzero(wanted[number])
+    chosen = np.flatnonzero((elsewhere | (low < high))[number])
     raw, first, sent, matched = text.tobytes(), {}, [], []
     for i, start, size, doc in zip(chosen.tolist(), starts[chosen].tolist(), sizes[chosen].tolist(), docs[owner[chosen]].tolist()):
         if first.setdefault(raw[start : start + size + MATCH_BYTES - 1], doc) < doc:
@@ -170,8 +228,12 @@ def _send_pieces(key: tuple, table: pa.Table, shared: pa.Table, n_groups: int) -
         else:
             sent.append(i)
     sent = np.array(sent, np.int64)
+    apart = sent[crowded[number[sent]]]
+    sent = sent[~crowded[number[sent]]]
+    runs = zip(starts[apart].tolist(), sizes[apart].tolist(), docs[owner[apart]].tolist(), elsewhere[number[apart]].tolist())
+    strings = [{"chunk": key[0].as_py(), **row} for row in _send_strings(raw, runs, matched, n_groups)]
     order, _, groups = _by_group(keys[sent], n_groups)
-    rows = [{"chunk": key[0].as_py(), "key_group": key[0].as_py() % n_groups, "matched": np.array(matched, np.int64).tobytes()}]
+    rows = [*strings, {"chunk": key[0].as_py(), "key_group": key[0].as_py() % n_groups, "matched": np.array(matched, np.int64).tobytes()}]
     for group, part in groups:
         at = sent[order[part]]
         content = b"".join([raw[s : s + n + MATCH_BYTES - 1] for s, n in zip(starts[at].tolist(), sizes[at].tolist())])
@@ -187,6 +249,7 @@ def _match_pieces(key: tuple, table: pa.Table) -> pa.Table:
     """Find the places of each piece that a document with a smaller id holds as well."""
     rows = [r for r in table.to_pylist() if r["keys"]]
     out = [{"chunk": r["chunk"], "matched": r["matched"]} for r in table.select(["chunk", "matched"]).to_pylist() if r["matched"]]
+    out += _match_strings([r for r in table.to_pylist() if r["text"] and not r["keys"]])
     if not rows:
         return pa.Table.from_pylist(out, _MATCHED)
     joined = lambda name, kind=np.int64: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
@@ -268,7 +331,8 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     chunks = documents.select(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n_chunks)).alias("chunk"), "doc_id", "text")
     own = lambda: chunks.groupBy("chunk")
     keys = own().applyInArrow(lambda key, table: _report_keys(key, table, n_chunks), _ddl(_KEYS))
-    shared = keys.groupBy("key_group").applyInArrow(_find_shared, _ddl(_SHARED))
+    crowded_places = CROWDED_PLACES
+    shared = keys.groupBy("key_group").applyInArrow(lambda key, table: _find_shared(key, table, crowded_places), _ddl(_SHARED))
     sent = own().cogroup(shared.groupBy("chunk")).applyInArrow(lambda key, table, marks: _send_pieces(key, table, marks, n_chunks), _ddl(_PIECES))
     matched = sent.groupBy("key_group").applyInArrow(_match_pieces, _ddl(_MATCHED))
     doc_id = documents.schema["doc_id"].dataType.simpleString()

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -392,8 +393,9 @@ def plain_cut(rows, size=50):
         yield doc_id, len(text), int(gone.sum()), spans, bytes(np.frombuffer(text, np.uint8)[~gone[:-1]])
 
 
-@pytest.mark.parametrize("chunk_bytes, batch", [(6 << 20, 1 << 16), (9000, 50)])
-def test_repeated_passages_are_cut_exactly(spark, rows, no_documents, monkeypatch, chunk_bytes, batch):
+@pytest.mark.parametrize("chunk_bytes, batch, crowded", [(6 << 20, 1 << 16, 1 << 17), (9000, 50, 1 << 17), (9000, 50, 0), (9000, 50, 500)])
+def test_repeated_passages_are_cut_exactly(spark, rows, no_documents, monkeypatch, chunk_bytes, batch, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED_PLACES", crowded)
     monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", chunk_bytes)
     monkeypatch.setattr(suffix_dedup, "_BATCH", batch)
     rng = random.Random(12)
@@ -407,3 +409,19 @@ def test_repeated_passages_are_cut_exactly(spark, rows, no_documents, monkeypatc
     got = suffix_dedup.drop_repeated_passages(df).collect()
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == Counter(plain_cut(odd))
     assert suffix_dedup.drop_repeated_passages(no_documents).isEmpty()
+
+
+def test_a_passage_in_many_documents_is_spread_over_tasks():
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9))
+    passage = " ".join(word() for _ in range(12))
+    texts = [" ".join([*(word() for _ in range(10)), passage, *(word() for _ in range(10))]) for _ in range(1500)]
+    n = 1 + sum(map(len, texts)) // 20_000
+    chunks = {(pa.scalar(c),): pa.table({"doc_id": range(c, 1500, n), "text": texts[c::n]}) for c in range(n)}
+    by_group = lambda tables: pa.concat_tables(tables).to_pandas().groupby("key_group")
+    arrow = lambda frame, schema: pa.Table.from_pandas(frame, schema, preserve_index=False)
+    keys = by_group([suffix_dedup._report_keys(c, t, n) for c, t in chunks.items()])
+    shared = pa.concat_tables([suffix_dedup._find_shared((g,), arrow(t, suffix_dedup._KEYS), 2000) for g, t in keys])
+    of = lambda c: shared.filter(pc.equal(shared.column("chunk"), c[0]))
+    sizes = by_group([suffix_dedup._send_pieces(c, t, of(c), n) for c, t in chunks.items()])["text_bytes"].sum()
+    assert sizes.max() < 3 * sizes.median()
