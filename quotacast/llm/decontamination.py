@@ -3,13 +3,15 @@
 Test items are hashed under fixed masks that look at five words and ignore the others, so a replaced word at
 an ignored place does no harm. A document's words are hashed under the same masks; where hashes meet, the two
 texts are laid side by side and the words around the hit are compared. Two masks find every stretch of twelve
-words with up to two replaced ones.
+words with up to two replaced ones. A shorter item has to match as a whole; it is cut into one part more than
+it may have replaced words, so one part is always intact, and each part is hashed with all its words.
 
 Benchmark items are sent to the tasks in blocks of bounded size, each block against all documents.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -60,7 +62,7 @@ class SeedIndex:
     vocabulary: dict[bytes, int]
     ids: np.ndarray
     bounds: np.ndarray
-    seeds: list[tuple[np.ndarray, np.ndarray]]
+    seeds: list[tuple[tuple[int, ...], np.ndarray, np.ndarray]]  # mask, sorted hashes and their places
 
     @classmethod
     def of(cls, items: list[tuple[int | None, bytes]]) -> SeedIndex:
@@ -69,12 +71,21 @@ class SeedIndex:
         ids = np.array([vocabulary.setdefault(w, len(vocabulary)) for ws in texts for w in ws], np.int64)
         bounds = np.cumsum([0, *map(len, texts)])
         item = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        short = np.diff(bounds) < OVERLAP_WORDS
+        parts: dict[tuple[int, ...], list[int]] = {}
+        for start, n in zip(bounds[:-1][short].tolist(), np.diff(bounds)[short].tolist()):
+            replaced = n - math.ceil(OVERLAP_SHARE * n)
+            for part in np.array_split(np.arange(n), replaced + 1) if n else ():
+                parts.setdefault(tuple(range(len(part))), []).append(start + int(part[0]))
         seeds = []
-        for mask in MASKS:
+        for mask, starts in [*((mask, None) for mask in MASKS), *parts.items()]:
             places, keys = _masked(ids, mask)
-            inside = item[places] == item[places + mask[-1]]
-            order = np.argsort(keys[inside], kind="stable")
-            seeds.append((keys[inside][order], places[inside][order]))
+            if starts:
+                wanted = np.isin(places, starts)
+            else:
+                wanted = (item[places] == item[places + mask[-1]]) & ~short[item[places]]
+            order = np.argsort(keys[wanted], kind="stable")
+            seeds.append((mask, keys[wanted][order], places[wanted][order]))
         return cls([i for i, _ in items], vocabulary, ids, bounds, seeds)
 
     def overlaps(self, text: bytes) -> list[tuple[int, int]]:
@@ -82,7 +93,7 @@ class SeedIndex:
         known = self.vocabulary
         ids = np.array([known.get(w, -1) for w in words_of(text)], np.int64)
         hits = []
-        for mask, (keys, places) in zip(MASKS, self.seeds):
+        for mask, keys, places in self.seeds:
             at, found = _masked(ids, mask)
             first, last = np.searchsorted(keys, found, "left"), np.searchsorted(keys, found, "right")
             counts = last - first
@@ -103,8 +114,8 @@ class SeedIndex:
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
-    """The benchmark as broadcast seed indexes of about ``BLOCK_CHARS`` characters each. Items of under five
-    words are too short to tell from chance and are never found; missing texts count as empty."""
+    """The benchmark as broadcast seed indexes of about ``BLOCK_CHARS`` characters each. Missing texts
+    count as empty, and items without words are never found."""
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = 1 + chars // BLOCK_CHARS
     for block in range(n_blocks):

@@ -166,6 +166,18 @@ def test_seed_masks_find_any_two_replaced_words():
         assert any(not {s + at for at in m} & set(wrong) for s, m in starts)
 
 
+def test_short_items_are_found_with_every_allowed_replacement():
+    for n in range(1, decontamination.OVERLAP_WORDS + 1):
+        words = [b"w%d" % i for i in range(n)]
+        index = decontamination.SeedIndex.of([(1, b" ".join(words)), (2, b""), (3, b"quite another item"), (4, b" ".join(b"v%d" % i for i in range(20)))])
+        assert index.overlaps(b" ".join(b"v%d" % i for i in range(20))) == [(3, 20)]
+        for replaced in range(min(n, 3) + 1):
+            for wrong in itertools.combinations(range(n), replaced):
+                text = [b"before", *(b"other" if i in wrong else w for i, w in enumerate(words)), b"after"]
+                enough = n - replaced >= decontamination.OVERLAP_SHARE * n
+                assert index.overlaps(b" ".join(text)) == ([(0, n - replaced)] if enough else [])
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark, documents, no_documents):
     rng = random.Random(2)
     items = [(i, " ".join(f"w{rng.randint(0, 400)}" for _ in range(n))) for i, n in enumerate([40, 20, 13, 6, 3, 0])]
