@@ -1,6 +1,6 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's nodes are contexts: the last one, two or three words. A context stays in the tree only if its
+The tree's nodes are contexts: the last word, the last two, and so on up to the depth it is trained with. A context stays in the tree only if its
 next-word distribution, tested on occurrences left out in turn, diverges from that of its shorter suffix. A text is
 scored word by word in the state of the longest context that stayed; each state mixes its own next-word counts
 with the probabilities of its shorter suffix, down to the plain word counts.
@@ -238,6 +238,7 @@ class LanguageModel:
     """The stored tables with the counts of all words and contexts, and what the contexts gained in the test."""
 
     table: DataFrame
+    depth: int
     n_groups: int
     train_tokens: int
     distinct_tokens: int
@@ -254,13 +255,13 @@ def train(documents: DataFrame, max_depth: int = MAX_DEPTH) -> LanguageModel:
     gains = slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
         lambda key, rows, found: _test_contexts(key, rows, found, max_depth, n_tokens, n_words, n_groups), _TABLE
     )
-    return LanguageModel(counts.unionByName(stored(gains, "context-gains")), n_groups, n_tokens, n_words)
+    return LanguageModel(counts.unionByName(stored(gains, "context-gains")), max_depth, n_groups, n_tokens, n_words)
 
 
-def _score_texts(key: tuple, table: pa.Table, answers: pa.Table, n_tokens: int, n_words: int, schema: pa.Schema) -> pa.Table:
+def _score_texts(key: tuple, table: pa.Table, answers: pa.Table, depth: int, n_tokens: int, n_words: int, schema: pa.Schema) -> pa.Table:
     out = [schema.empty_table()]
     for i, part in enumerate(table.drop_columns("doc_ids").to_pylist()):
-        found, _, n, _ = _probabilities(part, answers, MAX_DEPTH, n_tokens, n_words, 0)
+        found, _, n, _ = _probabilities(part, answers, depth, n_tokens, n_words, 0)
         sizes = np.frombuffer(part["sizes"], np.int64)
         total = lambda values: pa.array(np.add.reduceat(values, np.cumsum(sizes) - sizes))
         columns = [table.column("doc_ids")[i].values, pa.array(sizes), total((n[0] > 0).astype(np.int64)), total(np.log10(found[0])), total(np.log10(found[-1]))]
@@ -276,10 +277,10 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     empty or missing text is its end alone.
     """
     slices = _slices(documents)
-    answers = _look_up(slices, model.table, MAX_DEPTH, model.n_groups, tested=True)
-    n_tokens, n_words, doc_id = model.train_tokens, model.distinct_tokens, documents.schema["doc_id"].dataType
+    answers = _look_up(slices, model.table, model.depth, model.n_groups, tested=True)
+    depth, n_tokens, n_words, doc_id = model.depth, model.train_tokens, model.distinct_tokens, documents.schema["doc_id"].dataType
     schema = pa.schema([("doc_id", to_arrow_type(doc_id)), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
     return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
-        lambda key, rows, found: _score_texts(key, rows, found, n_tokens, n_words, schema),
+        lambda key, rows, found: _score_texts(key, rows, found, depth, n_tokens, n_words, schema),
         f"doc_id {doc_id.simpleString()}, n_tokens long, n_known long, base_score double, score double",
     )

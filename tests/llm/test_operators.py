@@ -377,6 +377,23 @@ def test_suffix_tree_predicts_held_out_text_and_sums_to_one(spark):
         assert abs(score - plain_score(texts[i], probability, 2)) < 1e-6
 
 
+def test_longer_contexts_are_used_in_scores(spark):
+    # Made-up language in which only the word three places back tells the next one.
+    rng = random.Random(7)
+    texts = []
+    for _ in range(150):
+        words = [f"w{rng.randrange(6)}" for _ in range(3)]
+        while len(words) < 60:
+            words.append(words[-3] if rng.random() < 0.9 else f"w{rng.randrange(6)}")
+        texts.append(words)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    model = suffix_tree_lm.train(df.where("doc_id < 130"), max_depth=3)
+    probability, kept = plain_suffix_tree(texts[:130], 3)
+    assert max(map(len, kept)) == 3
+    for r in suffix_tree_lm.score_documents(df.where("doc_id >= 130"), model).collect():
+        assert abs(r.score - plain_score(texts[r.doc_id], probability, 3)) < 1e-6
+
+
 def test_rare_contexts_count_in_a_large_corpus(spark):
     rng = random.Random(3)
     filler = [(i, " ".join(f"w{rng.randrange(2000)}" for _ in range(5000))) for i in range(80)]
