@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_frames
+from comparing import assert_same_frames
 from quotacast.operators import forecast, risk, warehouse
 from quotacast.sources.tables import open_tables
 

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_frames, rows_of_spark
+from comparing import assert_same_frames, rows_of_spark
 from quotacast import jobs, schemas
 from quotacast.operators import alerts, quality, risk, signals
 from quotacast.plans import loads, refresh
@@ -264,7 +264,6 @@ def test_signal_rollups_stream_equals_batch_across_restart(spark, sf_small, out_
 
 
 def test_views_answer_the_sample_questions(spark, sf_mid, out_dir):
-    from conftest import assert_same_frames
     from quotacast.plans import views
 
     tables = open_tables(spark, sf_mid)
@@ -280,7 +279,6 @@ def test_views_answer_the_sample_questions(spark, sf_mid, out_dir):
 
 
 def test_export_tables_csv_round_trips(spark, odd_dir, out_dir):
-    from conftest import assert_same_frames
     from quotacast.sources.tables import read_table
 
     tables = open_tables(spark, odd_dir)
@@ -291,8 +289,6 @@ def test_export_tables_csv_round_trips(spark, odd_dir, out_dir):
 
 
 def test_refresh_writes_every_output(spark, sf_small, out_dir):
-    from conftest import assert_same_frames
-
     tables = open_tables(spark, sf_small)
     copy = os.path.join(out_dir, "dashboard_copy")
     paths = refresh.refresh(tables, os.path.join(out_dir, "refresh"), dashboard_copy=copy)

@@ -417,7 +417,7 @@ def test_queue_cap_serves_only_the_snapshot_rows(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_split_hot_join_equals_plain_join(spark, how):
-    from conftest import assert_same_frames
+    from comparing import assert_same_frames
     from quotacast.functions.skew import hot_keys, split_hot_join
 
     # Invented rows: key "hot" carries half of the left side; key "lonely" has no right rows.
