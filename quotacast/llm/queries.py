@@ -10,10 +10,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotacast.llm import bpe, decontamination, exact_dedup, line_dedup, quality, simhash, suffix_dedup, suffix_tree_lm
+from quotacast.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    quality,
+    simhash,
+    source_divergence,
+    suffix_dedup,
+    suffix_tree_lm,
+    token_counts,
+    whitening,
+)
 from quotacast.llm.text import fold
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -87,3 +100,32 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     prints = documents.select("doc_id", simhash.fingerprint(F.col("text")).alias("fingerprint"))
     groups = simhash.near_duplicate_groups(prints)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Up to four whitened components of every usable embedding, one row each, with the share of the variance they
+    explain and how far the whitened vectors' covariance is from the identity."""
+    vectors = whitening.on_grid(_table(spark, root, "embeddings").select("vec_id", "embedding"), "embedding")
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], columns)
+    explained = F.lit((model.variances / (model.trace or 1.0)).tolist())
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_token_counts(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 1,024 tokens. ``vocabulary`` is
+    the path of a byte-level ``tokenizers`` JSON file, by default the one in the folder TOKENIZER_DIR."""
+    spec = bpe.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY))
+    counted = token_counts.count_tokens(_table(spark, root, "documents"), spec)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far every two sources of a language differ in their terms, and the ten terms that set each source apart."""
+    return source_divergence.source_divergence(_table(spark, root, "documents"))
