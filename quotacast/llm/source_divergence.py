@@ -25,7 +25,7 @@ SCALE = 1_000_000_000
 # terms, and differences computed at once.
 TASK_TERMS = 1_000_000
 RUN_BYTES = 4 << 20
-BLOCK_POSTINGS = 1_000_000
+BLOCK_POSTINGS = 100_000
 _CELLS = 1 << 22
 
 # Every ASCII character but letters separates terms; letters count in lower case.
