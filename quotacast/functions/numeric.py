@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Above this magnitude a double has no digits below 0.01, so rounding to two places is the value itself,
-# and scaling by 10^n could overflow to infinity.
+# Above this magnitude a double has no digits below 0.1, and scaling by 10^n could overflow to infinity.
 _ROUND_LIMIT = 1e15
 
 
@@ -31,7 +32,9 @@ def round_exact(col: Column, places: int) -> Column:
     ``x * 10^n`` is computed together with its rounding error (Dekker's two-product, in plain double
     arithmetic); when the scaled product lands exactly on a half, the sign of the error says on which side
     the exact value lies, so a near-tie such as 2.675 (stored just below 2.675) rounds down, as it should.
+    Where neighbouring doubles lie further apart than ``10^-places``, each is its own nearest rounded value.
     """
+    coarse = 2.0 ** math.ceil(52 - places * math.log2(10))
     scale = float(10**places)
     x = col.cast("double")
     s = F.lit(scale)
@@ -50,7 +53,7 @@ def round_exact(col: Column, places: int) -> Column:
         .when(tie & (error < 0), low)
         .otherwise(F.rint(product))
     )
-    return F.when(F.abs(x) < _ROUND_LIMIT, whole / s).otherwise(x)
+    return F.when(F.abs(x) < coarse, whole / s).otherwise(x)
 
 
 def money(col: Column) -> Column:

@@ -13,7 +13,20 @@ import os
 
 from quotacast import params
 from quotacast import schemas
-from quotacast.operators import accounts, alerts, forecast, quality, risk, signals, slices, warehouse
+from quotacast.operators import (
+    accounts,
+    alerts,
+    backtests,
+    concentration,
+    forecast,
+    outlook,
+    quality,
+    reconciliation,
+    risk,
+    signals,
+    slices,
+    warehouse,
+)
 from quotacast.plans import loads, refresh, views
 from quotacast.session import work_dir
 from quotacast.sources import store
@@ -246,6 +259,26 @@ def account_360(spark: SparkSession, root: str) -> DataFrame:
     return accounts.account_360(t.accounts, t.bookings, t.pipeline, t.usage)
 
 
+def account_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per region: the largest account's share of the newest pipeline, and how few accounts hold half of it."""
+    return concentration.account_concentration(open_tables(spark, root).pipeline)
+
+
+# Looking ahead and back -----------------------------------------------------------------------------------
+
+
+def account_bookings_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Every account's predicted bookings for the newest quarter, next to the actual ones, and for the coming one."""
+    t = open_tables(spark, root)
+    return outlook.account_bookings_outlook(t.bookings, t.pipeline, t.usage)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What each past snapshot projected per region, next to what was booked."""
+    t = open_tables(spark, root)
+    return backtests.forecast_backtest(t.bookings, t.pipeline)
+
+
 # Signals and alerts ---------------------------------------------------------------------------------------
 
 
@@ -289,6 +322,12 @@ def signal_accounts_approx(spark: SparkSession, root: str) -> DataFrame:
     return signals.signal_accounts_approx(open_tables(spark, root).signal_batches)
 
 
+def booking_signal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and day: announced bookings against those that arrived."""
+    t = open_tables(spark, root)
+    return reconciliation.booking_signal_reconciliation(t.signal_batches, t.bookings)
+
+
 def route_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Notification rows for every inbound alert."""
     return alerts.route_alerts(open_tables(spark, root).alert_batches)

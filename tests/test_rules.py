@@ -6,6 +6,7 @@ All rows here are made up for the tests; account ids, amounts and texts are inve
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -405,6 +406,10 @@ def test_exact_rounding_matches_python(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.y for r in df.select(round_exact(F.col("x"), 2).alias("y")).collect()]
     assert got == [round(v, 2) for v in values]
+    rng = random.Random(6)
+    large = [217751606397278.22, *(rng.choice([-1, 1]) * 10 ** rng.uniform(-3, 16) for _ in range(20000))]
+    spread = spark.createDataFrame([(v,) for v in large], "x double")
+    assert [r.y for r in spread.select(round_exact(F.col("x"), 2).alias("y")).collect()] == [round(v, 2) for v in large]
     one = [r.y for r in df.select(round_exact(F.col("x"), 0).alias("y")).collect()]
     assert one == [float(round(v)) for v in values]
 
