@@ -31,7 +31,7 @@ from quotacast.plans import loads, refresh, views
 from quotacast.session import work_dir
 from quotacast.sources import store
 from quotacast.sources.tables import open_tables, table_path
-from quotacast.streaming import feeds
+from quotacast.streaming import feeds, rollups
 
 
 # Slices ---------------------------------------------------------------------------------------------------
@@ -467,7 +467,7 @@ def signal_volume_stream(spark: SparkSession, root: str, out_dir: str | None = N
     source = table_path(root, "signal_batches")
     paths = feeds.StreamPaths(work_dir(spark, "signal_volume_stream", out_dir))
     feeds.run_to_end([feeds.start_signal_rollups(spark, source, paths)])
-    return feeds.signal_volume_from_partials(spark, paths)
+    return feeds.stored_signal_volume(spark, paths)
 
 
 def latest_signal_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -475,4 +475,13 @@ def latest_signal_stream(spark: SparkSession, root: str, out_dir: str | None = N
     source = table_path(root, "signal_batches")
     paths = feeds.StreamPaths(work_dir(spark, "latest_signal_stream", out_dir))
     feeds.run_to_end([feeds.start_signal_rollups(spark, source, paths)])
-    return feeds.latest_signal_from_partials(spark, paths)
+    return feeds.stored_latest_signals(spark, paths)
+
+
+def usage_rollup_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The monthly usage per account as a stream over all telemetry maintains it."""
+    paths = feeds.StreamPaths(work_dir(spark, "usage_rollup_stream", out_dir))
+    rollup = rollups.usage_rollup(paths.table("monthly_usage"))
+    telemetry = feeds.read_deliveries(spark, table_path(root, "product_usage"), "product_usage")
+    feeds.run_to_end([rollups.start_usage_rollup(telemetry, rollup, paths.checkpoint("monthly_usage"))])
+    return rollups.monthly_usage(rollup.read(spark))

@@ -89,6 +89,12 @@ def insert_absent(
     write_table(fresh, path, partition_by, mode="append")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run wrote itself, on whatever file system it lies."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, table: str, base: str) -> DataFrame:
     """Write ``df`` as a new complete version under ``base`` and point catalog table ``table`` at it."""
     version = os.path.join(base, f"v-{uuid.uuid4().hex[:12]}")

@@ -4,13 +4,12 @@ Deliveries are read as a file stream with the declared envelope schema. The hand
 micro-batch is a narrow projection with no shuffle and no watermark. Every output is a Parquet file sink with
 its own checkpoint: the sink's commit log makes each micro-batch land exactly once, so a stop and restart
 neither repeats nor loses committed rows. Accepted signals and rejects are two queries over the same source.
-A third query keeps the daily-volume and newest-signal roll-ups as small per-batch partials.
+A third query keeps the daily volume and the newest signal per account as stored totals.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +29,7 @@ from pyspark.sql.types import (
 from quotacast import schemas
 from quotacast.functions.dates import utc_date
 from quotacast.operators import alerts, signals
+from quotacast.streaming.rollups import Rollup
 
 # Delivery files one micro-batch takes; a backlog is worked off in as many batches as it needs.
 FILES_PER_TRIGGER = 1000
@@ -133,19 +133,33 @@ def alert_outbox_stream(spark: SparkSession, source: str, base: str) -> DataFram
 
 # Signal roll-ups maintained by the stream ------------------------------------------------------------------
 #
-# Each micro-batch of accepted signals is reduced to small partial aggregates, written under a folder named
-# by the batch id and a fresh attempt id. An attempt counts once it is listed in the table of finished attempts,
-# which happens after all its partials are written; what a crashed attempt left behind is never read. If a batch
-# is replayed, its attempts hold the same rows (a replay reads the same offsets), so readers keep one finished
-# attempt per batch id. The reports then combine
-# the partials: counts and sums add up, distinct accounts come from the per-account partials, and the newest
-# signal is the greatest of the per-batch newest signals.
-
-_FINISHED = StructType([StructField("batch", LongType()), StructField("attempt", StringType())])
+# Each micro-batch of accepted signals is reduced to partial totals (see ``rollups``). Counts and sums add up,
+# distinct accounts come from the totals per account, and the newest signal is the greatest of the newest ones.
+
 _ORDER = ("received_at", "batch_id", "record_index")
+_VOLUME = StructType(
+    [
+        StructField("target_table", StringType()), StructField("received_date", DateType()), StructField("account_id", StringType()),
+        StructField("records", LongType()), StructField("finite_value", DoubleType()),
+    ]
+)
+_LATEST = StructType(
+    [
+        StructField("target_table", StringType()), StructField("account_id", StringType()),
+        StructField(
+            "latest",
+            StructType(
+                [
+                    StructField("event_date", StringType()), StructField("value", DoubleType()), StructField("received_at", TimestampType()),
+                    StructField("batch_id", LongType()), StructField("record_index", IntegerType()),
+                ]
+            ),
+        ),
+    ]
+)
 
 
-def _volume_partials(accepted: DataFrame) -> DataFrame:
+def _volume_totals(accepted: DataFrame) -> DataFrame:
     value = F.col("value")
     finite = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
     return accepted.groupBy(
@@ -153,91 +167,64 @@ def _volume_partials(accepted: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("records"), F.sum(finite).alias("finite_value"))
 
 
-def _latest_partials(accepted: DataFrame) -> DataFrame:
+def _merge_volume(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("target_table", "received_date", "account_id").agg(
+        F.sum("records").alias("records"), F.sum("finite_value").alias("finite_value")
+    )
+
+
+def _latest_totals(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy("target_table", "account_id").agg(
         F.max_by(F.struct("event_date", "value", *_ORDER), F.struct(*_ORDER)).alias("latest")
     )
 
 
+def _merge_latest(totals: DataFrame) -> DataFrame:
+    order = F.struct(*[F.col(f"latest.{c}") for c in _ORDER])
+    return totals.groupBy("target_table", "account_id").agg(F.max_by("latest", order).alias("latest"))
+
+
+def signal_rollups(paths: StreamPaths) -> tuple[Rollup, Rollup]:
+    """The stored totals of (daily volume, newest signal per account) under ``paths``."""
+    return (
+        Rollup(paths.table("signal_volume"), _VOLUME, _merge_volume),
+        Rollup(paths.table("latest_signals"), _LATEST, _merge_latest),
+    )
+
+
 def start_signal_rollups(
     spark: SparkSession, source: str, paths: StreamPaths, once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamingQuery:
-    """Start the stream that keeps the daily-volume and newest-signal partials under ``paths``."""
+    """Start the stream that keeps both signal roll-ups under ``paths`` current."""
     accepted = signals.accepted_signals(read_deliveries(spark, source, "signal_batches", files_per_trigger))
+    volume, latest = signal_rollups(paths)
 
-    def write_partials(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex[:12]
-        # Both partials read the micro-batch; keep it once instead of exploding the envelopes twice.
-        batch.persist()
+    def add_totals(rows: DataFrame, batch: int) -> None:
+        # Both totals read the micro-batch; keep it once instead of exploding the envelopes twice.
+        rows.persist()
         try:
-            for name, partial in (
-                ("volume_partials", _volume_partials(batch)),
-                ("latest_partials", _latest_partials(batch)),
-            ):
-                folder = os.path.join(paths.table(name), f"batch={batch_id}", f"attempt={attempt}")
-                partial.write.mode("errorifexists").parquet(folder)
-            done = batch.sparkSession.createDataFrame([(batch_id, attempt)], _FINISHED)
-            done.coalesce(1).write.mode("append").parquet(paths.table("finished_attempts"))
+            volume.add(_volume_totals(rows), batch)
+            latest.add(_latest_totals(rows), batch)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    writer = accepted.writeStream.foreachBatch(write_partials).option(
-        "checkpointLocation", paths.checkpoint("rollups")
-    )
+    writer = accepted.writeStream.foreachBatch(add_totals).option("checkpointLocation", paths.checkpoint("rollups"))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.queryName(f"rollups_{abs(hash(paths.base)) % 10**8}").start()
 
 
-def _one_attempt_per_batch(spark: SparkSession, paths: StreamPaths, name: str, schema: StructType) -> DataFrame:
-    full = StructType(list(schema.fields) + [StructField("batch", LongType()), StructField("attempt", StringType())])
-    parts = spark.read.schema(full).parquet(paths.table(name))
-    finished = spark.read.schema(_FINISHED).parquet(paths.table("finished_attempts"))
-    chosen = finished.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return parts.join(chosen, ["batch", "attempt"])
-
-
-def signal_volume_from_partials(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """``signal_volume_by_day`` from the stream's partials."""
-    schema = StructType(
-        [
-            StructField("target_table", StringType()),
-            StructField("received_date", DateType()),
-            StructField("account_id", StringType()),
-            StructField("records", LongType()),
-            StructField("finite_value", DoubleType()),
-        ]
-    )
-    parts = _one_attempt_per_batch(spark, paths, "volume_partials", schema)
-    return parts.groupBy("target_table", "received_date").agg(
+def stored_signal_volume(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """``signal_volume_by_day`` from the stored totals."""
+    return signal_rollups(paths)[0].read(spark).groupBy("target_table", "received_date").agg(
         F.sum("records").alias("accepted_records"),
         F.count_distinct("account_id").alias("accounts"),
         F.coalesce(F.sum("finite_value"), F.lit(0.0)).alias("value_total"),
     )
 
 
-def latest_signal_from_partials(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """``latest_signal_per_account`` from the stream's partials."""
-    latest = StructType(
-        [
-            StructField("event_date", StringType()),
-            StructField("value", DoubleType()),
-            StructField("received_at", TimestampType()),
-            StructField("batch_id", LongType()),
-            StructField("record_index", IntegerType()),
-        ]
+def stored_latest_signals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """``latest_signal_per_account`` from the stored totals."""
+    newest = signal_rollups(paths)[1].read(spark)
+    return newest.select(
+        "target_table", "account_id", "latest.event_date", "latest.value", "latest.received_at", "latest.batch_id"
     )
-    schema = StructType(
-        [StructField("target_table", StringType()), StructField("account_id", StringType()), StructField("latest", latest)]
-    )
-    parts = _one_attempt_per_batch(spark, paths, "latest_partials", schema)
-    order = F.struct(*[F.col(f"latest.{c}") for c in _ORDER])
-    best = parts.groupBy("target_table", "account_id").agg(F.max_by("latest", order).alias("latest"))
-    return best.select("target_table", "account_id", "latest.event_date", "latest.value", "latest.received_at",
-                       "latest.batch_id")
-
-
-def signal_rollups_stream(spark: SparkSession, source: str, base: str) -> tuple[DataFrame, DataFrame]:
-    """Run the roll-up stream over everything at ``source``; return (daily volume, newest signal per account)."""
-    paths = StreamPaths(base)
-    run_to_end([start_signal_rollups(spark, source, paths)])
-    return signal_volume_from_partials(spark, paths), latest_signal_from_partials(spark, paths)

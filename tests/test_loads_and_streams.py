@@ -259,8 +259,8 @@ def test_signal_rollups_stream_equals_batch_across_restart(spark, sf_small, out_
             shutil.copy(f, inbox)
         feeds.run_to_end([feeds.start_signal_rollups(spark, inbox, paths, files_per_trigger=1)])
     batches = spark.read.parquet(source)
-    assert_same_frames(feeds.signal_volume_from_partials(spark, paths), signals.signal_volume_by_day(batches))
-    _same(feeds.latest_signal_from_partials(spark, paths), signals.latest_signal_per_account(batches))
+    assert_same_frames(feeds.stored_signal_volume(spark, paths), signals.signal_volume_by_day(batches))
+    _same(feeds.stored_latest_signals(spark, paths), signals.latest_signal_per_account(batches))
 
 
 def test_views_answer_the_sample_questions(spark, sf_mid, out_dir):
@@ -318,9 +318,9 @@ def test_half_written_attempt_is_not_read(spark, sf_small, tmp_path):
     paths = feeds.StreamPaths(str(tmp_path))
     # What a crashed attempt leaves: one row of the first batch under a name that sorts first.
     row = signals.accepted_signals(spark.read.parquet(source)).limit(1)
-    feeds._volume_partials(row).write.parquet(os.path.join(paths.table("volume_partials"), "batch=0", "attempt=0"))
+    feeds._volume_totals(row).write.parquet(os.path.join(paths.table("signal_volume"), "parts", "0-0"))
     feeds.run_to_end([feeds.start_signal_rollups(spark, source, paths)])
-    assert_same_frames(feeds.signal_volume_from_partials(spark, paths), signals.signal_volume_by_day(spark.read.parquet(source)))
+    assert_same_frames(feeds.stored_signal_volume(spark, paths), signals.signal_volume_by_day(spark.read.parquet(source)))
 
 
 def test_second_runs_keep_stored_rows(spark, odd_dir, out_dir):
