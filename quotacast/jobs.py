@@ -27,7 +27,7 @@ from quotacast.operators import (
     slices,
     warehouse,
 )
-from quotacast.plans import loads, refresh, views
+from quotacast.plans import account_counts, loads, monthly_history, refresh, views
 from quotacast.session import work_dir
 from quotacast.sources import store
 from quotacast.sources.tables import open_tables, table_path
@@ -414,6 +414,23 @@ def planning_refresh(spark: SparkSession, root: str, out_dir: str | None = None)
     return refresh.planning_refresh(open_tables(spark, root), work_dir(spark, "planning_refresh", out_dir))
 
 
+def account_monthly_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Bookings, pipeline and usage per account and month, on fact tables stored by account and month."""
+    tables = open_tables(spark, root)
+    facts = monthly_history.store_by_account(tables, work_dir(spark, "account_monthly_history", out_dir))
+    return monthly_history.account_monthly_history(facts, tables.accounts)
+
+
+def booking_accounts_any_range_approx(
+    spark: SparkSession, root: str, ranges: list[tuple] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Approximate number of accounts that booked in each of ``ranges``, pairs of first and last date; by default the
+    7, 30 and 90 days up to every booking date."""
+    daily = account_counts.store_daily_accounts(open_tables(spark, root).bookings, work_dir(spark, "daily_accounts", out_dir))
+    asked = account_counts.ranges_ending_daily(daily) if ranges is None else spark.createDataFrame(ranges, "first_date date, last_date date")
+    return account_counts.accounts_in_ranges(daily, asked)
+
+
 def exec_kpis_refresh(
     spark: SparkSession, root: str, as_of: str | None = None, out_dir: str | None = None, table: str = "exec_kpis"
 ) -> DataFrame:

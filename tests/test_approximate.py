@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from comparing import duck_connection
 from quotacast import jobs
 from quotacast.operators import signals
 from quotacast.sources.tables import open_tables
@@ -38,3 +40,19 @@ def test_signal_accounts_within_five_percent(spark, root):
     assert set(approx) == set(exact)
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.05 * n, (day, approx[day], n)
+
+
+def test_accounts_of_any_range_from_daily_summaries(spark, root):
+    got = {(r.first_date, r.last_date): r.approx_accounts for r in jobs.booking_accounts_any_range_approx(spark, root).collect()}
+    con = duck_connection(root)
+    exact = con.sql(
+        """WITH d AS (SELECT DISTINCT booking_date AS last_date, booking_date - (n - 1)::INT AS first_date
+                      FROM bookings, (VALUES (7), (30), (90)) AS v(n))
+           SELECT first_date, last_date, count(DISTINCT account_id) FROM d JOIN bookings ON booking_date BETWEEN first_date AND last_date
+           GROUP BY ALL"""
+    ).fetchall()
+    assert len(exact) == len(got)
+    assert all(abs(got[first, last] - n) <= 0.05 * n for first, last, n in exact)
+    day = dt.date(2001, 1, 1)
+    none = jobs.booking_accounts_any_range_approx(spark, root, [(day, day), (day, day), (dt.date(2026, 1, 1), day)]).collect()
+    assert sorted(r.approx_accounts for r in none) == [0.0, 0.0]

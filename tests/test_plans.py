@@ -65,3 +65,20 @@ def test_column_pruning_reaches_the_scan(spark, sf_small):
     plan = _plan(jobs.regional_forecast(spark, sf_small))
     scans = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scans and all("discount_pct" not in s and "opportunity_id" not in s for s in scans)
+
+
+def test_facts_stored_by_account_meet_without_a_shuffle(spark, sf_small, tmp_path):
+    from quotacast.plans import monthly_history
+    from quotacast.sources.tables import open_tables
+
+    tables = open_tables(spark, sf_small)
+    facts = monthly_history.store_by_account(tables, str(tmp_path), "plan_test")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = monthly_history.account_monthly_history(facts, tables.accounts)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "Bucketed: true" in plan and shuffles
+    # Only the months that bookings and pipeline have been joined to move on, to meet usage.
+    assert len([s for s in shuffles if "month" in s and "account_id" in s]) == 1
