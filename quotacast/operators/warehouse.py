@@ -72,6 +72,16 @@ def regional_quarter_over_quarter(bookings: DataFrame) -> DataFrame:
     )
 
 
+def opportunity_totals(pipeline: DataFrame, *more_keys: str) -> DataFrame:
+    """Pipeline per region, account and rating text (and ``more_keys``), as totals that can be added up further."""
+    return pipeline.groupBy("region_code", "account_id", "slippage_risk", *more_keys).agg(
+        F.max("snapshot_date").alias("latest_snapshot_date"),
+        F.sum("weighted_pipeline_usd").alias("weighted_pipeline_usd"),
+        F.sum("commit_probability").alias("probability_sum"),
+        F.count("commit_probability").alias("probability_rows"),
+    )
+
+
 def account_opportunity_history(pipeline: DataFrame, slippage: str = "text") -> DataFrame:
     """Pipeline per region and account summed over every snapshot.
 
@@ -82,6 +92,11 @@ def account_opportunity_history(pipeline: DataFrame, slippage: str = "text") ->
     Rows are summed per rating first, which Spark does by hashing; the greatest text is then sought among a few
     rows per account instead of by sorting all snapshots.
     """
+    return history_from_totals(opportunity_totals(pipeline), slippage)
+
+
+def history_from_totals(per_rating: DataFrame, slippage: str = "text") -> DataFrame:
+    """``account_opportunity_history`` from ``opportunity_totals``."""
     if slippage == "text":
         rating = F.max("slippage_risk")
     elif slippage == "severity":
@@ -94,12 +109,6 @@ def account_opportunity_history(pipeline: DataFrame, slippage: str = "text") ->
             rating = F.when(best == value, F.lit(text)).otherwise(rating)
     else:
         raise ValueError("slippage must be 'text' or 'severity'")
-    per_rating = pipeline.groupBy("region_code", "account_id", "slippage_risk").agg(
-        F.max("snapshot_date").alias("latest_snapshot_date"),
-        F.sum("weighted_pipeline_usd").alias("weighted_pipeline_usd"),
-        F.sum("commit_probability").alias("probability_sum"),
-        F.count("commit_probability").alias("probability_rows"),
-    )
     money_type = per_rating.schema["weighted_pipeline_usd"].dataType
     probability = F.sum("probability_sum").cast("double") / F.sum("probability_rows").cast("double")
     return per_rating.groupBy("region_code", "account_id").agg(
@@ -125,6 +134,15 @@ def _as_of(as_of: dt.date | str | None) -> Column:
     return F.lit(as_of).cast("date")
 
 
+def usage_totals(usage: DataFrame, *more_keys: str) -> DataFrame:
+    """Usage rows and satisfaction per account (and ``more_keys``), as totals that can be added up further."""
+    return usage.groupBy("account_id", *more_keys).agg(
+        F.count(F.lit(1)).alias("usage_rows"),
+        F.sum("satisfaction_score").alias("score_sum"),
+        F.count("satisfaction_score").alias("score_rows"),
+    )
+
+
 def exec_kpis(
     accounts: DataFrame, usage: DataFrame, pipeline: DataFrame, as_of: dt.date | str | None = None
 ) -> DataFrame:
@@ -135,12 +153,13 @@ def exec_kpis(
     weighted by them: contract value counts ``max(usage rows, 1) * max(history rows, 1)`` times. No row when
     there are no accounts.
     """
-    per_usage = usage.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("usage_rows"),
-        F.sum("satisfaction_score").alias("score_sum"),
-        F.count("satisfaction_score").alias("score_rows"),
-    )
-    history = account_opportunity_history(pipeline)
+    return kpis_from_totals(accounts, usage_totals(usage), account_opportunity_history(pipeline), as_of)
+
+
+def kpis_from_totals(
+    accounts: DataFrame, per_usage: DataFrame, history: DataFrame, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """``exec_kpis`` from usage totals with one row per account and the account opportunity history."""
     per_history = history.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("history_rows"),
         F.count_if(F.col("slippage_risk") == "high").alias("high_rows"),
