@@ -27,7 +27,7 @@ from quotacast.operators import (
     slices,
     warehouse,
 )
-from quotacast.plans import account_counts, loads, monthly_history, refresh, views
+from quotacast.plans import account_counts, loads, monthly_history, planning, refresh, views
 from quotacast.session import work_dir
 from quotacast.sources import store
 from quotacast.sources.tables import open_tables, table_path
@@ -279,6 +279,12 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtests.forecast_backtest(t.bookings, t.pipeline)
 
 
+def risk_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What accounts under each recommended action booked in the quarter after they were scored."""
+    t = open_tables(spark, root)
+    return backtests.risk_backtest(t.accounts, t.bookings, t.pipeline, t.usage)
+
+
 # Signals and alerts ---------------------------------------------------------------------------------------
 
 
@@ -409,6 +415,11 @@ def warehouse_views(spark: SparkSession, root: str, out_dir: str | None = None)
     return views.warehouse_views(open_tables(spark, root), work_dir(spark, "warehouse_views", out_dir))
 
 
+def planning_run_from_extracts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The extracts loaded and validated, the forecast of their clean rows, and the notifications it sends."""
+    return planning.planning_run(open_tables(spark, root), work_dir(spark, "planning_run", out_dir))
+
+
 def planning_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The batch refresh, read back: records and weighted pipeline of each written output."""
     return refresh.planning_refresh(open_tables(spark, root), work_dir(spark, "planning_refresh", out_dir))

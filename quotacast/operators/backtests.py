@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotacast import params
 from quotacast.functions.dates import quarter_start
-from quotacast.functions.numeric import ratio
+from quotacast.functions.numeric import money, ratio
+from quotacast.operators.risk import account_risk_unranked
 
 
 def forecast_backtest(bookings: DataFrame, pipeline: DataFrame) -> DataFrame:
@@ -46,6 +50,34 @@ def forecast_backtest(bookings: DataFrame, pipeline: DataFrame) -> DataFrame:
     )
 
 
+def risk_backtest(accounts: DataFrame, bookings: DataFrame, pipeline: DataFrame, usage: DataFrame) -> DataFrame:
+    """What accounts under each recommended action booked in the quarter after they were scored.
+
+    Each quarter before the newest one is judged by the last snapshot of the quarter before it, from rows dated up
+    to that snapshot. An account whose regions have different actions counts under each of them.
+    """
+    newest = bookings.select(quarter_start(F.max("booking_date"))).first()[0]
+    following = F.add_months(quarter_start(F.col("snapshot_date")), 3)
+    # One row per quarter of the calendar.
+    scored_on = pipeline.groupBy(following.alias("quarter")).agg(F.max("snapshot_date").alias("day")).where(F.col("quarter") < F.lit(newest)).collect()
+
+    def actions(quarter: dt.date, day: dt.date) -> DataFrame:
+        known = account_risk_unranked(accounts, pipeline.where(F.col("snapshot_date") <= F.lit(day)), usage.where(F.col("usage_date") <= F.lit(day)))
+        dates = F.lit(quarter).cast("date").alias("quarter_start"), F.lit(day).cast("date").alias("snapshot_date")
+        return known.select(*dates, "account_id", "recommended_action").distinct()
+
+    # Without any quarter to judge, a day before all data gives no rows.
+    judged = reduce(DataFrame.unionByName, [actions(*q) for q in scored_on or [(dt.date(1900, 1, 1), dt.date(1900, 1, 1))]])
+    booked = bookings.groupBy("account_id", quarter_start(F.col("booking_date")).alias("quarter_start")).agg(
+        F.sum("booking_amount_usd").alias("booked"), F.sum("target_amount_usd").alias("target")
+    )
+    results = judged.join(booked, ["account_id", "quarter_start"], "left").groupBy("quarter_start", "recommended_action").agg(
+        F.max("snapshot_date").alias("snapshot_date"), F.count(F.lit(1)).alias("accounts"), F.count_if(F.col("booked").isNull()).alias("silent_accounts"),
+        money(F.col("booked")).alias("bookings_usd"), money(F.col("target")).alias("target_usd"),
+    )
+    return results.withColumn("attainment_pct", ratio(F.col("bookings_usd"), F.col("target_usd")) * 100)
+
+
 FORECAST_BACKTEST_SQL = """
 WITH b AS (SELECT region_code, booking_date, date_trunc('quarter', booking_date) AS q, booking_amount_usd AS v FROM bookings),
      s AS (SELECT region_code, snapshot_date, date_trunc('quarter', snapshot_date) AS q, sum(weighted_pipeline_usd)::DOUBLE AS w
