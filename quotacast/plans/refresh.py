@@ -57,6 +57,11 @@ def report_snapshot(tables: Tables, title: str = params.SNAPSHOT_TITLE) -> DataF
     )
     unranked = risk.account_risk_unranked(tables.accounts, tables.pipeline, tables.usage)
     accounts = top(unranked, risk.risk_order(), max(params.SNAPSHOT_ACCOUNTS, params.ACCOUNT_ALERTS)).checkpoint()
+    return _snapshot_of(title, summary, regions, accounts)
+
+
+def _snapshot_of(title: str, summary: DataFrame, regions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The snapshot row from the summary row and the first regions and accounts of their rankings."""
     # The alerts' top accounts are the first rows of the same ranking, so the risk is scored once.
     alerts = risk.alerts_from_ranked(summary, accounts)
     accounts = accounts.where(F.col("position") <= params.SNAPSHOT_ACCOUNTS)
@@ -123,9 +128,13 @@ def refresh(
 ) -> dict[str, str]:
     """The batch refresh: summary JSON, regional and risk CSVs, and the snapshot JSON, under ``base``.
 
+    Summary, regional forecast and risk ranking are computed once; the snapshot is built from their first rows.
     ``dashboard_copy`` names a second folder that receives the same snapshot, for the dashboard to fetch.
     """
-    summary = forecast.forecast_summary(tables.accounts, tables.bookings, tables.pipeline, tables.usage)
+    checkpoint_root(tables.spark)
+    summary = forecast.forecast_summary(tables.accounts, tables.bookings, tables.pipeline, tables.usage).checkpoint()
+    regional = forecast.regional_forecast(tables.bookings, tables.pipeline).checkpoint()
+    ranked = risk.account_risk(tables.accounts, tables.pipeline, tables.usage).checkpoint()
     paths = {
         "summary": os.path.join(base, "forecast_summary"),
         "regional_forecast": os.path.join(base, "regional_forecast"),
@@ -133,9 +142,11 @@ def refresh(
         "snapshot": os.path.join(base, "dashboard_snapshot"),
     }
     summary.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(paths["summary"])
-    store.write_csv(forecast.regional_forecast(tables.bookings, tables.pipeline).orderBy("position"), paths["regional_forecast"])
-    store.write_csv(risk.account_risk(tables.accounts, tables.pipeline, tables.usage).orderBy("position"), paths["pipeline_risk"])
-    write_snapshot(report_snapshot(tables, title), paths["snapshot"])
+    store.write_csv(regional.orderBy("position"), paths["regional_forecast"])
+    store.write_csv(ranked.orderBy("position"), paths["pipeline_risk"])
+    first_regions = regional.where(F.col("position") <= params.SNAPSHOT_REGIONS)
+    first_accounts = ranked.where(F.col("position") <= max(params.SNAPSHOT_ACCOUNTS, params.ACCOUNT_ALERTS))
+    write_snapshot(_snapshot_of(title, summary, first_regions, first_accounts), paths["snapshot"])
     if dashboard_copy:
         saved = tables.spark.read.schema(schemas.SNAPSHOT).json(paths["snapshot"])
         write_snapshot(saved, dashboard_copy)

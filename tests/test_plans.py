@@ -82,3 +82,9 @@ def test_facts_stored_by_account_meet_without_a_shuffle(spark, sf_small, tmp_pat
     assert "Bucketed: true" in plan and shuffles
     # Only the months that bookings and pipeline have been joined to move on, to meet usage.
     assert len([s for s in shuffles if "month" in s and "account_id" in s]) == 1
+
+
+def test_constraints_scan_each_table_once(spark, sf_small):
+    plan = _plan(jobs.constraint_violations(spark, sf_small))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 5 and plan.count("Exchange hashpartitioning(constraint#") <= 2
