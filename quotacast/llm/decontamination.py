@@ -27,6 +27,8 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
 OVERLAP_WORDS, OVERLAP_SHARE = 12, 0.8
 # Characters of benchmark text sent to the tasks at once.
 BLOCK_CHARS = 8_000_000
+# Hits laid side by side at once, so texts and items that repeat one word stay within memory.
+HITS_AT_ONCE = 1 << 20
 
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _PUNCTUATION, b"abcdefghijklmnopqrstuvwxyz" + b" " * len(_PUNCTUATION))
@@ -88,22 +90,33 @@ class SeedIndex:
             seeds.append((mask, keys[wanted][order], places[wanted][order]))
         return cls([i for i, _ in items], vocabulary, ids, bounds, seeds)
 
+    def _alignments(self, ids: np.ndarray) -> Iterator[np.ndarray]:
+        """(item, shift) of every hit, each pair once in a step of about ``HITS_AT_ONCE`` hits; a place of the
+        text is the item's place plus the shift."""
+        width = len(ids) + len(self.ids) + 1
+        for mask, keys, places in self.seeds:
+            at, found = _masked(ids, mask)
+            first = np.searchsorted(keys, found, "left")
+            counts = np.searchsorted(keys, found, "right") - first
+            hit = np.flatnonzero(counts)
+            steps = np.cumsum(counts[hit]) // HITS_AT_ONCE
+            for part in np.split(hit, np.flatnonzero(np.diff(steps)) + 1) if len(hit) else ():
+                n = counts[part]
+                nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                there = places[np.repeat(first[part], n) + nth]
+                item = np.searchsorted(self.bounds, there, "right") - 1
+                pairs = np.unique(item * width + np.repeat(at[part], n) - there + len(self.ids))
+                yield np.stack([pairs // width, pairs % width - len(self.ids)], axis=1)
+
     def overlaps(self, text: bytes) -> list[tuple[int, int]]:
         """(item, equal words of the best stretch) for every benchmark item the text overlaps."""
         known = self.vocabulary
         ids = np.array([known.get(w, -1) for w in words_of(text)], np.int64)
-        hits = []
-        for mask, keys, places in self.seeds:
-            at, found = _masked(ids, mask)
-            first, last = np.searchsorted(keys, found, "left"), np.searchsorted(keys, found, "right")
-            counts = last - first
-            if counts.any():
-                nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                there = places[np.repeat(first, counts) + nth]
-                hits.append(np.stack([np.searchsorted(self.bounds, there, "right") - 1, np.repeat(at, counts) - there]))
         best: dict[int, int] = {}
-        for item, shift in np.unique(np.concatenate(hits, axis=1), axis=1).T if hits else ():
+        for item, shift in (pair for pairs in self._alignments(ids) for pair in pairs):
             start, end = max(self.bounds[item], -shift), min(self.bounds[item + 1], len(ids) - shift)
+            if end - start <= best.get(int(item), 0):
+                continue  # cannot hold more equal words than an alignment found before
             equal = self.ids[start:end] == ids[start + shift : end + shift]
             span = min(OVERLAP_WORDS, self.bounds[item + 1] - self.bounds[item])
             if len(equal) >= span:

@@ -24,7 +24,9 @@ def multiset(df, *columns):
     return Counter(tuple(r) for r in df.select(*columns).collect())
 
 
-def test_line_dedup_matches_plain_counting(documents, rows, no_documents):
+@pytest.mark.parametrize("very_common", [1000, 30])
+def test_line_dedup_matches_plain_counting(documents, rows, no_documents, monkeypatch, very_common):
+    monkeypatch.setattr(line_dedup, "VERY_COMMON", very_common)
     holders = defaultdict(set)
     key = lambda line: line.strip(SPACE).translate(LOWER)
     for doc_id, text, *_ in rows:
@@ -135,7 +137,9 @@ def test_simhash_fingerprints_match_the_definition(documents, rows):
     assert one[0] % 2**64 == xxhash.xxh64_intdigest(b"a b c", 42)
 
 
-def test_linked_fingerprints_share_a_component(spark):
+@pytest.mark.parametrize("crowded", [200_000, 30])
+def test_linked_fingerprints_share_a_component(spark, monkeypatch, crowded):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
     rng = random.Random(9)
     prints = [0, 2**64 - 1, 1 << 63]
     for _ in range(12):  # chains of small changes, so groups reach further than two bits
@@ -178,6 +182,42 @@ def test_short_items_are_found_with_every_allowed_replacement():
                 assert index.overlaps(b" ".join(text)) == ([(0, n - replaced)] if enough else [])
 
 
+def plain_overlap(item, text):
+    """Most equal words over all ways to lay the text beside the item that hold a stretch equal enough."""
+    span = min(decontamination.OVERLAP_WORDS, len(item))
+    best = 0
+    for shift in range(-len(item), len(text)):
+        equal = [item[i] == text[i + shift] for i in range(max(0, -shift), min(len(item), len(text) - shift))]
+        if any(sum(equal[i : i + span]) >= decontamination.OVERLAP_SHARE * span for i in range(len(equal) - span + 1)):
+            best = max(best, sum(equal))
+    return best
+
+
+@pytest.mark.parametrize("hits_at_once", [1 << 20, 7])
+def test_overlaps_equal_a_search_of_all_alignments(monkeypatch, hits_at_once):
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", hits_at_once)
+    rng = random.Random(4)
+    # Few different words, so they repeat within items and texts.
+    some = lambda n, most: [b"%d" % rng.randint(0, most) for _ in range(n)]
+    items = [some(n, 3) for n in (1, 2, 5, 9, 11, 12, 20, 40)] + [[b"0"] * 30]
+    index = decontamination.SeedIndex.of([(i, b" ".join(item)) for i, item in enumerate(items)])
+    found = 0
+    for _ in range(40):
+        text = some(rng.randint(0, 60), rng.choice([1, 3, 6]))
+        expected = [(i, n) for i, item in enumerate(items) if (n := plain_overlap(item, text))]
+        assert index.overlaps(b" ".join(text)) == expected
+        found += len(expected)
+    assert found > 50
+
+
+def test_one_word_repeated_often_is_compared_in_bounded_steps():
+    index = decontamination.SeedIndex.of([(1, b"ha " * 2000)])
+    assert index.overlaps(b"ha " * 10000) == [(0, 2000)]
+    # 20 million hits under each mask; each step holds the few ways to lay its part of the text beside the item.
+    steps = [len(pairs) for pairs in index._alignments(np.zeros(10000, np.int64))]
+    assert len(steps) > 30 and max(steps) < 3000
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark, documents, no_documents):
     rng = random.Random(2)
     items = [(i, " ".join(f"w{rng.randint(0, 400)}" for _ in range(n))) for i, n in enumerate([40, 20, 13, 6, 3, 0])]
