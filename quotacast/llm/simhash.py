@@ -1,7 +1,8 @@
 """SimHash near-duplicate detection by a self-join over binary tries.
 
 Equal fingerprints collapse first. Two fingerprints within d bits agree on at least one of d + 1 blocks of
-bits, so fingerprints meet in one task per shared block. There they form a binary trie, held as a sorted
+bits, so fingerprints meet in one task per shared block. Where too many share one, the same holds for the rest of
+their bits: they are dealt out again by blocks of those. In a task they form a binary trie, held as a sorted
 array whose nodes are ranges: the join walks pairs of nodes together from the top bit down, counts the bits in
 which the two sides differ, and drops a pair as soon as the count exceeds the budget. A task reports only links that
 connect something new, at most one per fingerprint, and the groups grow together across tasks afterwards.
@@ -10,7 +11,7 @@ connect something new, at most one per fingerprint, and the groups grow together
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import repeat
 
 import numpy as np
@@ -24,6 +25,7 @@ from quotacast.llm.text import stored
 
 _BLOCK_ROWS = 1 << 16  # shingle hashes counted at once
 _PAIRS = 1 << 20  # node pairs widened at once
+CROWDED = 200_000  # more fingerprints than this that share a block are dealt out again
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -144,6 +146,33 @@ def _links(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.Record
         yield joined(pa.Table.from_batches(held))
 
 
+def _finer_blocks(block: int, parts: int) -> list[int]:
+    """A block of bits (set in ``block``) with each of ``parts`` equal shares of the other bits added."""
+    others = [i for i in range(64) if not block >> i & 1]
+    return [block | sum(1 << int(i) for i in share) for share in np.array_split(others, parts) if len(share)]
+
+
+def _by_shared_block(prints: DataFrame, parts: int) -> DataFrame:
+    """Fingerprints with each block of bits, and its value, under which they have to meet. No value is left
+    with more than ``CROWDED`` fingerprints; only whether there are such values is known to the driver."""
+    signed = lambda block: F.lit(block - (1 << 64) if block >> 63 else block).cast("long")
+    blocks, done = [0], []
+    rows = prints.select("fingerprint", signed(0).alias("block"))
+    while True:
+        finer = {block: _finer_blocks(block, parts) for block in blocks}
+        next_blocks = F.create_map(*(c for block, more in finer.items() for c in (signed(block), F.array(*map(signed, more)))))
+        dealt = rows.select("fingerprint", F.explode(F.element_at(next_blocks, F.col("block"))).alias("block"))
+        dealt = dealt.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("block")))
+        crowded = dealt.groupBy("block", "value").count().where(F.col("count") > CROWDED).select("block", "value").checkpoint()
+        blocks = sorted({more for found in finer.values() for more in found})
+        if crowded.isEmpty() or (1 << 64) - 1 in blocks:
+            return reduce(DataFrame.unionByName, [*done, dealt])
+        # One row for each ``CROWDED`` fingerprints at most, so these fit every task.
+        crowded = F.broadcast(crowded)
+        done.append(dealt.join(crowded, ["block", "value"], "left_anti").select("fingerprint", "block", "value"))
+        rows = dealt.join(crowded, ["block", "value"], "left_semi").select("fingerprint", "block")
+
+
 def near_duplicate_groups(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or over others, by at most ``max_distance`` bits.
 
@@ -152,18 +181,8 @@ def near_duplicate_groups(prints: DataFrame, max_distance: int = 2) -> DataFrame
     """
     prints = prints.select("doc_id", "fingerprint").checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")).checkpoint()
-    bounds = [64 * i // (max_distance + 1) for i in range(max_distance + 2)]
-    blocks = F.array(
-        *(
-            F.struct(
-                F.lit(i).alias("block"),
-                F.shiftrightunsigned("fingerprint", lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1 if hi - lo < 64 else -1)).alias("value"),
-            )
-            for i, (lo, hi) in enumerate(zip(bounds, bounds[1:]))
-        )
-    )
     links = (
-        distinct.select("fingerprint", F.inline(blocks))
+        _by_shared_block(distinct, max_distance + 1)
         .repartition("block", "value")
         .sortWithinPartitions("block", "value", "fingerprint")
         .mapInArrow(partial(_links, budget=max_distance), "a long, b long")
