@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from quotacast.llm.text import ASCII_SPACE, ascii_lower, stored
 
+VERY_COMMON = 1000
+
 _LINE = ("hash_a", "hash_b")
 _DOCUMENT = ("doc_id", "text_hash")
 
@@ -43,11 +45,17 @@ def shared_line_bitmaps(documents: DataFrame, min_documents: int = 10, min_lengt
     lines = stored(hashed, "line-hashes")
     in_document = Window.partitionBy(*_LINE, *_DOCUMENT).orderBy("pos")
     occurrences = lines.repartitionByRange(*_LINE, *_DOCUMENT).withColumn("nth", F.row_number().over(in_document))
-    shared = (
-        occurrences.where("nth = 1").groupBy(*_LINE).agg(F.count(F.lit(1)).alias("documents"))
-        .where(F.col("documents") >= min_documents)
+    shared = stored(
+        occurrences.groupBy(*_LINE).agg(F.count_if(F.col("nth") == 1).alias("documents"), F.count(F.lit(1)).alias("rows"))
+        .where(F.col("documents") >= min_documents),
+        "shared-lines",
     )
-    dropped = lines.join(shared, list(_LINE), "left_semi")
+    # At most VERY_COMMON lines can hold that share of all rows each. They are sent to the lines where those are;
+    # the others meet by hash, and none of them fills a task.
+    very_common = F.col("rows") > lines.count() / VERY_COMMON
+    common = F.broadcast(shared.where(very_common).select(*_LINE))
+    others = lines.join(common, list(_LINE), "left_anti").join(shared.where(~very_common), list(_LINE), "left_semi")
+    dropped = lines.join(common, list(_LINE), "left_semi").unionByName(others)
     word = F.floor(F.col("pos") / 64).cast("int")
     bit = F.expr("shiftleft(1L, pos % 64)")
     words = dropped.groupBy(*_DOCUMENT, word.alias("word")).agg(F.bit_or(bit).alias("bits"))
