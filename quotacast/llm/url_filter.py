@@ -120,14 +120,18 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return ascii_lower(F.regexp_extract(rest, r"(?s)^([^/?#]*)", 1)), F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1)
 
 
-def _candidates(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
-    """Every rule text that could fit a URL, longest first: each parent domain with each path prefix."""
-    labels = F.split(host, r"\.", -1)
-    domains = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
-    )
+def _n_labels(host: Column) -> Column:
+    return F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+
+
+def _candidates(host: Column, path: Column, label_counts: Sequence[int], path_lengths: Sequence[int]) -> Column:
+    """Every rule text that could fit a URL, longest first: each parent domain with each path prefix, as far as
+    rules have that many labels and that long a path. A very long host thus gives no more texts than others."""
+    domains = F.array(*(F.when(_n_labels(host) >= n, F.substring_index(host, ".", -n)) for n in label_counts))
     prefixes = F.array(*(F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths))
-    keys = F.flatten(F.transform(domains, lambda d: F.transform(F.filter(prefixes, F.isnotnull), lambda p: F.concat(d, p))))
+    keys = F.flatten(
+        F.transform(F.filter(domains, F.isnotnull), lambda d: F.transform(F.filter(prefixes, F.isnotnull), lambda p: F.concat(d, p)))
+    )
     return F.reverse(F.array_sort(F.transform(keys, lambda k: F.struct(F.length(k).alias("n"), k.alias("key")))))["key"]
 
 
@@ -136,13 +140,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``rules`` has host, path and verdict (``allow`` or ``block``). A rule fits its host and all subdomains when
     the URL's path starts with the rule's path. A URL that no rule fits is allowed, with a missing rule; a
-    rule listed with both verdicts blocks. Returns page_id, host, path, rule and verdict, one row per page.
+    rule listed with both verdicts blocks. Returns page_id, host, path, rule and verdict, one row per page;
+    repeated pages are judged each, and further columns are ignored.
     """
     host, path = url_parts(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
-    rules = rules.select(F.concat("host", "path").alias("key"), F.length("path").alias("n"), "verdict").where("key IS NOT NULL")
-    lengths = sorted(r.n for r in rules.select("n").distinct().toLocalIterator())
-    asked = pages.withColumn("keys", _candidates(F.col("host"), F.col("path"), lengths) if lengths else F.expr("array('')"))
+    rules = rules.select(
+        F.concat("host", "path").alias("key"), _n_labels(F.col("host")).alias("labels"), F.length("path").alias("length"), "verdict"
+    ).where("key IS NOT NULL")
+    shapes = rules.agg(F.sort_array(F.collect_set("labels")), F.sort_array(F.collect_set("length"))).first()
+    asked = pages.withColumn("keys", _candidates(F.col("host"), F.col("path"), *shapes) if shapes[0] else F.expr("array('')"))
     universe = asked.select(F.explode("keys").alias("key")).distinct()
     blocked = rules.where("verdict = 'block'").select("key")
     allowed = rules.where("verdict <> 'block'").select("key")

@@ -273,7 +273,9 @@ def test_url_rules_match_plain_search(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"), ("a.example.com", "/de/x", "allow")]
     urls = [None, "", "no scheme", "http://", "http://net", "http://net/", "HTTP://A.Example.NET/en/1?q=/de/", "https://example.net/EN/1", "http://badexample.com/de/1", "http://a.example.com/de/xy#z", "http://a.example.com/de/", "x://org/fr/", "http://org?/fr/", "http://..net/", "ftp://example.com:80/de/"]
     urls += [f"https://h{i % 70}.example.{t}/{p}/{i}" for i, (t, p) in enumerate(itertools.product(["com", "net", "org"] * 20, ["en", "de", "fr"]))]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    urls += ["http://" + "a." * 50_000 + end for end in ("example.net/en/x", "org/de/")]  # made-up hosts of very many labels
+    pages = spark.createDataFrame([(i, u, "clash", 7) for i, u in enumerate(urls)], "page_id long, url string, host string, keys int")
+    pages = pages.unionByName(pages.where("page_id % 5 = 0"))
 
     def judge(url):
         rest = url.split("://", 1)[1] if url and "://" in url else ""
@@ -284,7 +286,8 @@ def test_url_rules_match_plain_search(spark):
         return (host, path, max(fits)[1], max(fits)[2]) if fits else (host, path, None, "allow")
 
     got = url_filter.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"))
-    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in got.collect()} == {i: judge(u) for i, u in enumerate(urls)}
+    expected = Counter({(i, *judge(u)): 1 + (i % 5 == 0) for i, u in enumerate(urls)})
+    assert multiset(got, "page_id", "host", "path", "rule", "verdict") == expected
     none = spark.createDataFrame([], "host string, path string, verdict string")
     assert {r.verdict for r in url_filter.judge_urls(pages, none).collect()} == {"allow"}
     assert url_filter.judge_urls(pages.limit(0), none).isEmpty()
