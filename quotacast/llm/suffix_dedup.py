@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 MATCH_BYTES = 50
 CHUNK_BYTES = 6 << 20
 CROWDED_PLACES = 1 << 17  # places under one key that still go to one task
-_KEY_BYTES = 16
+_KEY_BYTES = 24  # shorter strings recur by chance in large corpora, longer ones make more and smaller pieces
 _UNIT = 64  # places are reported in units, rounded up
 _BATCH = 1 << 16  # suffixes in a new level
 _LAST = np.iinfo(np.int64).max  # a missing doc_id comes after all others
@@ -85,9 +85,10 @@ def pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     if len(text) < MATCH_BYTES:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     hashes, n = _BYTE_HASH[text], 1
-    for factor in _FACTORS:  # hashes of 2, 4, 8 and 16 bytes
+    for factor in _FACTORS[:3]:  # hashes of 2, 4 and 8 bytes
         hashes = hashes[:-n] * factor + hashes[n:]
         n *= 2
+    hashes = (hashes[: -2 * n] * _FACTORS[3] + hashes[n:-n]) * _FACTORS[3] + hashes[2 * n :]  # of 24 bytes
     hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
     hashes ^= hashes >> np.uint64(32)
     keys = _slide_min(hashes | np.uint64(1), MATCH_BYTES - _KEY_BYTES + 1)

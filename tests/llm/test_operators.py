@@ -483,6 +483,16 @@ def test_repeated_passages_are_cut_exactly(spark, rows, no_documents, monkeypatc
     assert suffix_dedup.drop_repeated_passages(no_documents).isEmpty()
 
 
+def test_texts_that_share_only_short_strings_have_no_keys_in_common():
+    """Strings of 20 bytes recur by chance in a large corpus; only texts with a longer one in common are compared."""
+    chance = random.Random(5)
+    phrases = ["".join(chance.choices("abcdefgh ", k=20)) for _ in range(40)]
+    texts = ["".join(p + chr(letter + i % 20) for i, p in enumerate(chance.sample(phrases, 40))) for letter in (200, 300)]
+    keys = [suffix_dedup.pieces(np.frombuffer(t.encode(), np.uint8), np.array([len(t.encode())]))[0] for t in texts]
+    assert min(map(len, keys)) > 20
+    assert not np.intersect1d(*keys).size
+
+
 def test_a_passage_in_many_documents_is_spread_over_tasks():
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9))
