@@ -139,6 +139,13 @@ def test_triage_keeps_every_copy_of_a_repeated_row(spark, monkeypatch):
     assert found == {("A", "clean"): 1, ("A", "repeated_row"): 10, ("X", "unknown_account"): 7, ("B", "key_conflict"): 2}
 
 
+def test_triage_does_not_broadcast_the_accounts(spark, sf_small):
+    tables = open_tables(spark, sf_small)
+    for name in schemas.FACT_TABLES:
+        plan = quality.triage(name, tables.get(name), tables.accounts, tables.regions)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [account_id#" in plan and "BroadcastHashJoin [account_id#" not in plan
+
+
 def test_risk_csv_round_trip_keeps_values(spark, odd_dir, out_dir):
     back = jobs.risk_csv_readback(spark, odd_dir, out_dir)
     _same(back, jobs.account_risk(spark, odd_dir))
