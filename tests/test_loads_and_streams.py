@@ -164,6 +164,15 @@ def test_csv_round_trip_keeps_na_nulls_and_odd_text(spark, out_dir):
     _same(back, df)
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(store, "CSV_FILE_ROWS", 10)
+    df = spark.range(35).selectExpr("id", "concat('line\\n', id) AS note").coalesce(1)
+    path = os.path.join(out_dir, "many")
+    store.write_csv(df, path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    _same(store.read_csv(spark, path, df.schema), df)
+
+
 def test_snapshot_sections_serve_saved_rows(spark, sf_mid, out_dir):
     tables = open_tables(spark, sf_mid)
     snapshot = refresh.report_snapshot(tables)
