@@ -88,3 +88,5 @@ def test_constraints_scan_each_table_once(spark, sf_small):
     plan = _plan(jobs.constraint_violations(spark, sf_small))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert len(scans) == 5 and plan.count("Exchange hashpartitioning(constraint#") <= 2
+    # Rows are dealt into even parts before their keys are gathered, so no task holds those of a large file.
+    assert plan.count("REBALANCE_PARTITIONS_BY_NONE") == 5
