@@ -54,4 +54,5 @@ def split_hot_join(
     salted_left = left.join(hot, keys, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_right = right.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
-    return salted_left.join(salted_right, keys + ["_salt"], how).drop("_salt")
+    # Both sides are large here; a broadcast chosen by file sizes would pass the right one through the driver.
+    return salted_left.join(salted_right.hint("merge"), keys + ["_salt"], how).drop("_salt")

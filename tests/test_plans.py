@@ -90,3 +90,9 @@ def test_constraints_scan_each_table_once(spark, sf_small):
     assert len(scans) == 5 and plan.count("Exchange hashpartitioning(constraint#") <= 2
     # Rows are dealt into even parts before their keys are gathered, so no task holds those of a large file.
     assert plan.count("REBALANCE_PARTITIONS_BY_NONE") == 5
+
+
+def test_contracts_are_not_broadcast(spark, sf_small):
+    plan = _plan(jobs.renewal_exposure(spark, sf_small))
+    joins = [line for line in plan.splitlines() if "Join [account_id#" in line and "_salt#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
