@@ -76,7 +76,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     nine tenths of the documents."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
     model = suffix_tree_lm.train(quality.outside_fold(documents, 10, 0))
-    return suffix_tree_lm.score_documents(documents, model).select(
+    held_out = suffix_tree_lm.score_documents(documents.where(fold(F.col("doc_id"), 10) == 0), model)
+    return held_out.unionByName(model.training_scores).select(
         "doc_id", (fold(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )

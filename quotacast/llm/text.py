@@ -25,13 +25,14 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % F.lit(folds), F.lit(-1))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: int) -> DataFrame:
     """``df`` written once as Parquet to the session's shared work folder and read back.
 
-    Later steps read the same rows however often they run, also after the loss of an executor.
+    Later steps read the same rows however often they run, also after the loss of an executor. ``options`` are
+    those of Spark's Parquet writer.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

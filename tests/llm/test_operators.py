@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import os
 import random
+import tempfile
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -437,6 +440,29 @@ def test_longer_contexts_are_used_in_scores(spark):
         assert abs(r.score - plain_score(texts[r.doc_id], probability, 3)) < 1e-6
 
 
+def test_training_scores_are_those_of_a_look_up_and_shuffle_files_are_freed(spark):
+    def shuffled():
+        local = spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+        return {f: os.path.getsize(f) for f in glob.glob(f"{local}/blockmgr-*/*/shuffle_*.data") if os.path.exists(f)}
+
+    rng = random.Random(8)
+    texts = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 5000}" for _ in range(1000))) for i in range(200)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    before = shuffled()
+    model = suffix_tree_lm.train(df)
+    for _ in range(20):  # Spark removes them in the background
+        left = sum(size for f, size in shuffled().items() if f not in before)
+        if left < 100_000:
+            break
+        time.sleep(0.5)
+    assert left < 100_000
+    looked_up = {r.doc_id: r for r in suffix_tree_lm.score_documents(df, model).collect()}
+    own = model.training_scores.collect()
+    assert {r.doc_id for r in own} == looked_up.keys() and len(own) == len(texts)
+    for r in own:
+        assert r[:3] == looked_up[r.doc_id][:3] and max(abs(a - b) for a, b in zip(r[3:], looked_up[r.doc_id][3:])) < 1e-6
+
+
 def test_rare_contexts_count_in_a_large_corpus(spark):
     rng = random.Random(3)
     filler = [(i, " ".join(f"w{rng.randrange(2000)}" for _ in range(5000))) for i in range(80)]
